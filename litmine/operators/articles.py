@@ -56,6 +56,19 @@ def _parse_batches(batches):
             arrays, names=["doc_id", "modification_time"] + [n for n, _ in _ARROW_FIELDS])
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread a listing over the cluster when its scan gives too few splits.
+
+    A large listing is read in many splits and is left as it is.  A listing
+    stored as a few big row groups would otherwise parse, segment and
+    tokenise every file in a handful of tasks.
+    """
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        return files.repartition(parallelism)
+    return files
+
+
 def parse_articles(files: DataFrame) -> DataFrame:
     """Parse every listed file version, where it lies.
 
@@ -63,7 +76,7 @@ def parse_articles(files: DataFrame) -> DataFrame:
     ``error`` (null when readable), ``paragraphs`` (string value of each ``p``
     element in start-tag order) and the bibliographic fields.
     """
-    return files.select("path", "modification_time", "content").mapInArrow(
+    return spread(files.select("path", "modification_time", "content")).mapInArrow(
         _parse_batches, PARSED_SCHEMA)
 
 

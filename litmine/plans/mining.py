@@ -432,3 +432,11 @@ def mentions_by_tree_branch(spark, folder):
     return m.groupBy("branch", "kind").agg(
         F.count("*").alias("n_mentions"), F.count_distinct("term").alias("n_terms"),
         F.count_distinct("doc_id").alias("n_articles"))
+
+
+def near_duplicate_paragraphs(spark, folder):
+    """Paragraph pairs of different articles with shingle Jaccard at least 0.8."""
+    from litmine.operators.dedup import near_duplicates, signatures
+    corpus = _corpus(spark, folder)
+    sigs = corpus.current(signatures(corpus.paragraphs_all()), ["doc_id", "para_idx"])
+    return near_duplicates(sigs)

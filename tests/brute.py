@@ -156,3 +156,23 @@ def nearest(vocab, word_vectors, k=3):
         for rank, (negc, w) in enumerate(order[:k], start=1):
             out.append((t, w, rank, float(cos[words.index(w)])))
     return out
+
+
+def near_duplicates(corpus, threshold=0.8):
+    sets = {}
+    for p, i, t in corpus.paragraphs():
+        toks = [tok.lower() for _, s in sentences(t) for tok in tokens(s)]
+        if len(toks) >= 10:
+            sets[(p, i)] = {tuple(toks[k:k + 3]) for k in range(len(toks) - 2)}
+    keys = sorted(sets)
+    out = []
+    for a in range(len(keys)):
+        for b in range(a + 1, len(keys)):
+            ka, kb = keys[a], keys[b]
+            if ka[0] == kb[0]:
+                continue
+            sa, sb = sets[ka], sets[kb]
+            j = len(sa & sb) / len(sa | sb)
+            if j >= threshold:
+                out.append((ka[0], ka[1], kb[0], kb[1], j))
+    return out

@@ -143,3 +143,14 @@ def test_nearest_terms(spark, ref):
     cos = {(t, w): c for t, w, _, c in want}
     for r in got:
         assert abs(r["cosine"] - cos[(r["term"], r["neighbour"])]) < 1e-9
+
+
+def test_near_duplicates(spark, ref):
+    folder, corpus, _ = ref
+    want = {(a, pa, b, pb): j for a, pa, b, pb, j in brute.near_duplicates(corpus)}
+    got = {(r["doc_a"], r["para_a"], r["doc_b"], r["para_b"]): r["jaccard"]
+           for r in mining.near_duplicate_paragraphs(spark, folder).collect()}
+    assert set(got) <= set(want)
+    assert len(set(got) & set(want)) >= 0.9 * len(want)
+    for k, j in got.items():
+        assert abs(j - want[k]) < 1e-9
