@@ -90,9 +90,8 @@ def latest_versions(files: DataFrame) -> DataFrame:
     """
     per_version = files.groupBy("path", "modification_time").agg(F.count("*").alias("copies"))
     return (per_version.groupBy(F.col("path").alias("doc_id"))
-            .agg(F.max(F.struct("modification_time", "copies")).alias("v"))
-            .select("doc_id", F.col("v.modification_time").alias("latest_time"),
-                    F.col("v.copies").alias("copies")))
+            .agg(F.max("modification_time").alias("latest_time"),
+                 F.max_by("copies", "modification_time").alias("copies")))
 
 
 def keep_current(rows: DataFrame, latest: DataFrame, keys: list[str]) -> DataFrame:
@@ -110,6 +109,14 @@ def keep_current(rows: DataFrame, latest: DataFrame, keys: list[str]) -> DataFra
             .dropDuplicates(keys))
 
 
+def only_current(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """Rows of each path's newest version, repeats kept (for idempotent consumers
+    such as max-picks, which need no de-duplication shuffle)."""
+    return (rows.join(latest.select("doc_id", "latest_time"), "doc_id")
+            .where(F.col("modification_time") == F.col("latest_time"))
+            .drop("latest_time"))
+
+
 def current_counts(counts: DataFrame, latest: DataFrame, count_cols: list[str]) -> DataFrame:
     """Restrict per-version counts to current versions, undoing repeats.
 

@@ -74,8 +74,17 @@ def select_mentions(matches: DataFrame, keys=("doc_id", "para_idx")) -> DataFram
     return matches.groupBy(*keys).agg(*picks)
 
 
-def find_triples(matches: DataFrame, keys=("doc_id", "para_idx")) -> DataFrame:
-    """Paragraphs with all three kinds: keys, chemical, protein, disease."""
+def find_triples(matches: DataFrame, keys=("doc_id", "para_idx"),
+                 vocab: DataFrame | None = None) -> DataFrame:
+    """Paragraphs with all three kinds: keys, chemical, protein, disease.
+
+    With ``vocab`` (the ``(kind, term, term_pos)`` table the matches came
+    from) the pick is a hash aggregate of one packed long per kind,
+    ``sent_idx * 2**32 + term_pos``, and the term is looked up afterwards in
+    the broadcast vocabulary; otherwise a max over structs is used.
+    """
+    if vocab is not None:
+        return _find_triples_packed(matches, list(keys), vocab)
     picked = select_mentions(matches, keys)
     complete = picked.where(F.col("chemical").isNotNull() & F.col("protein").isNotNull()
                             & F.col("disease").isNotNull())
@@ -115,3 +124,21 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
            .join(lower, F.lower(F.col("token")) == F.col("_w2"), "left"))
     return out.select(*[c for c in tokens.columns],
                       F.coalesce("_t1", "_t2").alias("tag"))
+
+
+_SHIFT = 1 << 32
+
+
+def _find_triples_packed(matches: DataFrame, keys: list[str], vocab: DataFrame) -> DataFrame:
+    packed = F.col("sent_idx").cast("long") * F.lit(_SHIFT) + F.col("term_pos").cast("long")
+    picked = matches.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("kind") == k, packed)).alias(k) for k in KINDS])
+    complete = picked.where(F.col("chemical").isNotNull() & F.col("protein").isNotNull()
+                            & F.col("disease").isNotNull())
+    terms, _ = small_side(vocab.select("kind", "term", "term_pos"))
+    out = complete
+    for k in KINDS:
+        t = terms.where(F.col("kind") == k).select(F.col("term_pos").alias(f"_{k}_pos"),
+                                                   F.col("term").alias(f"_{k}_term"))
+        out = out.join(t, F.pmod(F.col(k), F.lit(_SHIFT)) == F.col(f"_{k}_pos"))
+    return out.select(*keys, *[F.col(f"_{k}_term").alias(k) for k in KINDS])

@@ -64,9 +64,8 @@ class Corpus:
     def triples(self, vocab: DataFrame) -> DataFrame:
         """Triples of current versions.  The pick is a max, so repeats are harmless
         and the version filter runs on the few matched rows only."""
-        m = M.match_terms(self.tokens_all(), vocab)
-        m = A.keep_current(m, self.latest, M.MATCH_KEYS)
-        return M.find_triples(m)
+        m = A.only_current(M.match_terms(self.tokens_all(), vocab), self.latest)
+        return M.find_triples(m, vocab=vocab)
 
 
 def journal_column(doc_id: str = "doc_id"):

@@ -260,7 +260,7 @@ def mine_triples(spark, folder):
     t_key = stage_key("triples", a_key, v_key)
     return stored(spark, work_dir(spark, "triples", t_key),
                   lambda: M.find_triples(M.match_terms(tokenize(split_sentences(paragraphs)),
-                                                       vocab)))
+                                                       vocab), vocab=vocab))
 
 
 def _triples(spark, folder, vocab=None):
@@ -274,12 +274,16 @@ def mine_triples_saved_vocab(spark, folder):
 
 def mine_triples_ignore_case(spark, folder):
     corpus = _corpus(spark, folder)
-    return M.find_triples(corpus.matches(_vocab(spark, folder), ignore_case=True))
+    vocab = _vocab(spark, folder)
+    m = M.match_terms(corpus.tokens_all(), vocab, ignore_case=True)
+    return M.find_triples(A.only_current(m, corpus.latest), vocab=vocab)
 
 
 def mine_triples_phrases(spark, folder):
     corpus = _corpus(spark, folder)
-    return M.find_triples(corpus.phrase_matches(_vocab(spark, folder)))
+    vocab = _vocab(spark, folder)
+    m = M.match_phrases(corpus.sentences_all(), vocab)
+    return M.find_triples(A.only_current(m, corpus.latest), vocab=vocab)
 
 
 def find_triples_all_combinations(spark, folder):
@@ -440,3 +444,84 @@ def near_duplicate_paragraphs(spark, folder):
     corpus = _corpus(spark, folder)
     sigs = corpus.current(signatures(corpus.paragraphs_all()), ["doc_id", "para_idx"])
     return near_duplicates(sigs)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables (registered as views by name) that
+# state what some jobs return; tests compare the jobs with them.
+
+CLASSIFIED_DESCRIPTORS_SQL = r"""
+WITH decided AS (
+  SELECT descriptor_ui, record_pos, lower(descriptor_name.string) AS term,
+         list_filter(tree_number_list.tree_number,
+                     t -> t LIKE 'C%' OR t LIKE 'D%')[1] AS tree_number
+  FROM descriptors),
+kinded AS (
+  SELECT *, CASE WHEN tree_number LIKE 'D12%' THEN 'protein'
+                 WHEN tree_number LIKE 'C%' THEN 'disease' ELSE 'chemical' END AS kind
+  FROM decided WHERE tree_number IS NOT NULL)
+SELECT kind, term,
+       CAST(row_number() OVER (PARTITION BY kind ORDER BY record_pos) - 1 AS INTEGER) AS term_pos,
+       descriptor_ui, tree_number
+FROM kinded
+"""
+
+DESCRIPTOR_ISSUES_SQL = r"""
+WITH d AS (SELECT descriptor_ui, descriptor_name.string AS name,
+                  tree_number_list.tree_number AS tn FROM descriptors)
+SELECT descriptor_ui, 'no_tree_numbers' AS issue FROM d WHERE tn IS NULL OR len(tn) = 0
+UNION ALL
+SELECT descriptor_ui, 'unclassified' FROM d
+WHERE len(tn) > 0 AND len(list_filter(tn, t -> t LIKE 'C%' OR t LIKE 'D%')) = 0
+UNION ALL
+SELECT descriptor_ui, 'bad_tree_number' FROM d
+WHERE len(tn) > 0 AND len(list_filter(
+  tn, t -> t IS NULL OR NOT regexp_full_match(t, '[A-Z][0-9]{2}(\.[0-9]{3})*'))) > 0
+UNION ALL
+SELECT descriptor_ui, 'outer_space' FROM d WHERE regexp_matches(name, '^\s|\s$')
+UNION ALL
+SELECT descriptor_ui, 'non_ascii_name' FROM d WHERE regexp_matches(name, '[^\x01-\x7F]')
+UNION ALL
+SELECT descriptor_ui, 'null_name' FROM d WHERE name IS NULL
+"""
+
+VOCABULARY_FILE_TERMS_SQL = r"""
+WITH l AS (
+  SELECT file_name, 'chemical' AS kind, list_filter(chemicals, x -> x IS NOT NULL) AS terms
+  FROM vocab_files
+  UNION ALL
+  SELECT file_name, 'protein', list_filter(proteins, x -> x IS NOT NULL) FROM vocab_files
+  UNION ALL
+  SELECT file_name, 'disease', list_filter(diseases, x -> x IS NOT NULL) FROM vocab_files),
+e AS (
+  SELECT file_name, kind, unnest(generate_series(0, len(terms) - 1)) AS p, unnest(terms) AS t
+  FROM l WHERE len(terms) > 0)
+SELECT file_name, kind, CAST(p AS INTEGER) AS term_pos, lower(t) AS term FROM e
+"""
+
+VOCABULARY_CONFLICTS_SQL = r"""
+WITH s AS (""" + VOCABULARY_FILE_TERMS_SQL + r""")
+SELECT file_name, term, list_sort(list_distinct(list(kind))) AS kinds, count(*) AS n_entries
+FROM s GROUP BY file_name, term HAVING count(*) >= 2
+"""
+
+VOCABULARY_WITH_ADDED_TERMS_SQL = r"""
+WITH c AS (""" + CLASSIFIED_DESCRIPTORS_SQL + r"""),
+s AS (""" + VOCABULARY_FILE_TERMS_SQL + r"""),
+newest AS (SELECT file_name FROM vocab_files ORDER BY saved_at DESC, file_name DESC LIMIT 1),
+u AS (SELECT s.kind, s.term, s.term_pos FROM s JOIN newest USING (file_name)),
+off AS (SELECT kind, max(term_pos) + 1 AS o FROM c GROUP BY kind)
+SELECT kind, term, term_pos, 'base' AS origin FROM c
+UNION ALL
+SELECT u.kind, u.term, CAST(coalesce(off.o, 0) + u.term_pos AS INTEGER), 'added'
+FROM u LEFT JOIN off USING (kind)
+"""
+
+ARTICLE_LISTING_SQL = r"""
+WITH v AS (SELECT DISTINCT path, modification_time, length FROM article_files),
+g AS (SELECT path, max(modification_time) AS mt, arg_max(length, modification_time) AS length,
+             count(*) AS n FROM v GROUP BY path)
+SELECT path AS doc_id, regexp_extract(path, '([^/]+)/[^/]*$', 1) AS journal,
+       mt AS modification_time, length, CAST(n AS INTEGER) AS n_versions
+FROM g
+"""

@@ -53,7 +53,7 @@ def mine_relationships(spark: SparkSession, workdir: str, articles: str, descrip
 
     def extended():
         vocab = V.descriptor_vocabulary(read_descriptors(spark, descriptors))
-        vectors = model_vectors(model)
+        vectors = model_vectors(model, spark)
         nb = E.nearest_terms(vocab, vectors, NEIGHBOUR_COUNT)
         return E.expand_vocabulary(vocab, nb, EXPANSION_THRESHOLD, "below")
 

@@ -114,7 +114,7 @@ def stream_triples(spark: SparkSession, source: str, vocab: DataFrame, base: str
     def triples(admitted):
         toks = tokenize(split_sentences(_paragraph_log(admitted)))
         return M.find_triples(M.match_terms(toks, vocab),
-                              keys=("doc_id", "modification_time", "para_idx"))
+                              keys=("doc_id", "modification_time", "para_idx"), vocab=vocab)
     handler = _versioned_handler(spark, base, {"triples": triples,
                                                "quarantine": _quarantine_log})
     return run_to_end(article_stream(spark, source, max_files), handler, base + "/_checkpoint",
