@@ -37,9 +37,8 @@ def scan_articles(spark, folder):
     the manifest (path, length) is written beside it for later runs."""
     files = tables.article_files(spark, folder)
     key = stage_key("manifest", input_signature(spark, tables.table_path(folder, "article_files")))
-    manifest = stored(spark, work_dir(spark, "manifest", key),
-                      lambda: files.select("path", "length").dropDuplicates(["path", "length"]))
-    del manifest
+    stored(spark, work_dir(spark, "manifest", key),
+           lambda: files.select("path", "length").dropDuplicates(["path", "length"]))
     return A.scan_articles(files)
 
 
@@ -454,7 +453,7 @@ CLASSIFIED_DESCRIPTORS_SQL = r"""
 WITH decided AS (
   SELECT descriptor_ui, record_pos, lower(descriptor_name.string) AS term,
          list_filter(tree_number_list.tree_number,
-                     t -> t LIKE 'C%' OR t LIKE 'D%')[1] AS tree_number
+                     lambda t: t LIKE 'C%' OR t LIKE 'D%')[1] AS tree_number
   FROM descriptors),
 kinded AS (
   SELECT *, CASE WHEN tree_number LIKE 'D12%' THEN 'protein'
@@ -472,11 +471,11 @@ WITH d AS (SELECT descriptor_ui, descriptor_name.string AS name,
 SELECT descriptor_ui, 'no_tree_numbers' AS issue FROM d WHERE tn IS NULL OR len(tn) = 0
 UNION ALL
 SELECT descriptor_ui, 'unclassified' FROM d
-WHERE len(tn) > 0 AND len(list_filter(tn, t -> t LIKE 'C%' OR t LIKE 'D%')) = 0
+WHERE len(tn) > 0 AND len(list_filter(tn, lambda t: t LIKE 'C%' OR t LIKE 'D%')) = 0
 UNION ALL
 SELECT descriptor_ui, 'bad_tree_number' FROM d
 WHERE len(tn) > 0 AND len(list_filter(
-  tn, t -> t IS NULL OR NOT regexp_full_match(t, '[A-Z][0-9]{2}(\.[0-9]{3})*'))) > 0
+  tn, lambda t: t IS NULL OR NOT regexp_full_match(t, '[A-Z][0-9]{2}(\.[0-9]{3})*'))) > 0
 UNION ALL
 SELECT descriptor_ui, 'outer_space' FROM d WHERE regexp_matches(name, '^\s|\s$')
 UNION ALL
@@ -487,12 +486,12 @@ SELECT descriptor_ui, 'null_name' FROM d WHERE name IS NULL
 
 VOCABULARY_FILE_TERMS_SQL = r"""
 WITH l AS (
-  SELECT file_name, 'chemical' AS kind, list_filter(chemicals, x -> x IS NOT NULL) AS terms
+  SELECT file_name, 'chemical' AS kind, list_filter(chemicals, lambda x: x IS NOT NULL) AS terms
   FROM vocab_files
   UNION ALL
-  SELECT file_name, 'protein', list_filter(proteins, x -> x IS NOT NULL) FROM vocab_files
+  SELECT file_name, 'protein', list_filter(proteins, lambda x: x IS NOT NULL) FROM vocab_files
   UNION ALL
-  SELECT file_name, 'disease', list_filter(diseases, x -> x IS NOT NULL) FROM vocab_files),
+  SELECT file_name, 'disease', list_filter(diseases, lambda x: x IS NOT NULL) FROM vocab_files),
 e AS (
   SELECT file_name, kind, unnest(generate_series(0, len(terms) - 1)) AS p, unnest(terms) AS t
   FROM l WHERE len(terms) > 0)

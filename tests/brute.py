@@ -176,3 +176,16 @@ def near_duplicates(corpus, threshold=0.8):
             if j >= threshold:
                 out.append((ka[0], ka[1], kb[0], kb[1], j))
     return out
+
+
+def best_tags(lexicon):
+    per = defaultdict(dict)
+    for r in lexicon:
+        per[r["word"]][r["tag"]] = r["n"]
+    return {w: sorted(t.items(), key=lambda kv: (-kv[1], kv[0]))[0][0] for w, t in per.items()}
+
+
+def tag(token, best):
+    if token in best:
+        return best[token]
+    return best.get(token.lower())

@@ -154,3 +154,64 @@ def test_near_duplicates(spark, ref):
     assert len(set(got) & set(want)) >= 0.9 * len(want)
     for k, j in got.items():
         assert abs(j - want[k]) < 1e-9
+
+
+def test_duplicate_paragraphs(spark, ref):
+    folder, corpus, _ = ref
+    docs, n = defaultdict(set), Counter()
+    for p, i, t in corpus.paragraphs():
+        c = brute.clean(t)
+        if c:
+            docs[c].add(p)
+            n[c] += 1
+    want = sorted((t, len(d), n[t]) for t, d in docs.items() if len(d) >= 2)
+    assert rows(mining.duplicate_paragraphs(spark, folder), "text", "n_docs", "n_paragraphs") == want
+
+
+def test_tags_and_evidence(spark, ref):
+    folder, corpus, vocab = ref
+    best = brute.best_tags(brute.load(folder, "pos_lexicon"))
+    got = rows(mining.tag_tokens(spark, folder), "doc_id", "para_idx", "sent_idx", "tok_idx",
+               "token", "tag")
+    want = sorted((p, i, j, k, t, brute.tag(t, best)) for p, i, j, k, t in corpus.tokens())
+    assert got == want
+    sentence_tokens = defaultdict(list)
+    for p, i, j, k, t in corpus.tokens():
+        sentence_tokens[(p, i, j)].append((k, t))
+    m = brute.matches(corpus, vocab)
+    chosen = {}
+    for p, i, j, k, kind, term, pos in m:
+        key = (p, i, kind)
+        if key not in chosen or (j, pos) > chosen[key][:2]:
+            chosen[key] = (j, pos, term)
+    ev = {(r["doc_id"], r["para_idx"]): r for r in mining.attach_evidence(spark, folder).collect()}
+    assert set(ev) == {(p, i) for p, i, *_ in brute.triples(m)}
+    for (p, i), r in ev.items():
+        for kind in ("chemical", "protein", "disease"):
+            j = chosen[(p, i, kind)][0]
+            want_tags = [(t, brute.tag(t, best)) for _, t in sorted(sentence_tokens[(p, i, j)])]
+            assert [(x["token"], x["tag"]) for x in r[f"{kind}_tags"]] == want_tags
+
+
+def test_all_combinations_and_pairs(spark, ref):
+    folder, corpus, vocab = ref
+    m = brute.matches(corpus, vocab)
+    per = defaultdict(lambda: defaultdict(set))
+    for p, i, j, k, kind, term, pos in m:
+        per[(p, i)][kind].add(term)
+    want = sorted((p, i, c, pr, d) for (p, i), ks in per.items()
+                  for c in ks["chemical"] for pr in ks["protein"] for d in ks["disease"])
+    got = rows(mining.find_triples_all_combinations(spark, folder), "doc_id", "para_idx",
+               "chemical", "protein", "disease")
+    assert got == want
+    pairs = defaultdict(lambda: [set(), set()])
+    for (p, i), ks in per.items():
+        for a, b in (("chemical", "protein"), ("chemical", "disease"), ("protein", "disease")):
+            for ta in ks[a]:
+                for tb in ks[b]:
+                    pairs[(f"{a}-{b}", ta, tb)][0].add((p, i))
+                    pairs[(f"{a}-{b}", ta, tb)][1].add(p)
+    want_p = sorted((*k, len(v[0]), len(v[1])) for k, v in pairs.items())
+    got_p = rows(mining.pair_cooccurrence(spark, folder), "pair", "term_a", "term_b",
+                 "n_paragraphs", "n_articles")
+    assert got_p == want_p
