@@ -317,21 +317,33 @@ def _distinct_mentions(corpus, vocab):
                                         "term", "term_pos")
 
 
+PAIR_TYPES = (("chemical", "protein"), ("chemical", "disease"), ("protein", "disease"))
+
+
+def _cross_kind_pairs(a: str, b: str):
+    """Array of (pair, term_a, term_b) for every term of kind a with every term of kind b."""
+    def with_b(x):
+        return F.transform(F.col(b), lambda y: F.struct(
+            F.lit(f"{a}-{b}").alias("pair"), x.alias("term_a"), y.alias("term_b")))
+    return F.flatten(F.transform(F.col(a), with_b))
+
+
 def pair_cooccurrence(spark, folder):
-    """Paragraphs and articles holding a term of one kind and a term of another."""
+    """Paragraphs and articles holding a term of one kind and a term of another.
+
+    Each paragraph's matched terms are gathered per kind (bounded by the
+    paragraph), its cross-kind pairs are emitted in place, and pairs are
+    counted per article first, then overall; no join pairs rows.
+    """
     m = (_corpus(spark, folder).matches(_vocab(spark, folder))
-         .select("doc_id", "para_idx", "kind", "term").distinct())
-    pairs = []
-    for a, b in (("chemical", "protein"), ("chemical", "disease"), ("protein", "disease")):
-        left = m.where(F.col("kind") == a).select("doc_id", "para_idx",
-                                                  F.col("term").alias("term_a"))
-        right = m.where(F.col("kind") == b).select("doc_id", "para_idx",
-                                                   F.col("term").alias("term_b"))
-        pairs.append(left.join(right, ["doc_id", "para_idx"])
-                     .select(F.lit(f"{a}-{b}").alias("pair"), "term_a", "term_b", "doc_id",
-                             "para_idx"))
-    allp = pairs[0].unionByName(pairs[1]).unionByName(pairs[2]).distinct()
-    per_doc = allp.groupBy("pair", "term_a", "term_b", "doc_id").agg(F.count("*").alias("n"))
+         .select("doc_id", "para_idx", "kind", "term"))
+    sets = m.groupBy("doc_id", "para_idx").agg(*[
+        F.collect_set(F.when(F.col("kind") == k, F.col("term"))).alias(k)
+        for k in ("chemical", "protein", "disease")])
+    pairs = F.flatten(F.array(*[_cross_kind_pairs(a, b) for a, b in PAIR_TYPES]))
+    per_para = sets.select("doc_id", F.explode(pairs).alias("p")).select(
+        "doc_id", "p.pair", "p.term_a", "p.term_b")
+    per_doc = per_para.groupBy("pair", "term_a", "term_b", "doc_id").agg(F.count("*").alias("n"))
     return per_doc.groupBy("pair", "term_a", "term_b").agg(
         F.sum("n").alias("n_paragraphs"), F.count("*").alias("n_articles"))
 
