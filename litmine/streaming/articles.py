@@ -23,7 +23,8 @@ from litmine.operators import articles as A
 from litmine.operators import matching as M
 from litmine.operators.text import split_sentences, tokenize
 from litmine.sources import schemas
-from litmine.streaming.logs import read_log, run_to_end, stream_source, write_batch
+from litmine.streaming.logs import (read_log, read_lookup, run_to_end, stream_source,
+                                    write_batch)
 
 
 def _newest_in_batch(parsed: DataFrame) -> DataFrame:
@@ -34,9 +35,13 @@ def _newest_in_batch(parsed: DataFrame) -> DataFrame:
             .drop("latest_time").dropDuplicates(["doc_id"]))
 
 
-def _admit_newer(spark, rows: DataFrame, base: str, batch_id: int) -> DataFrame:
-    """Drop versions not newer than what earlier batches stored for the path."""
-    seen = read_log(spark, base + "/versions", before=batch_id)
+def _admit_newer(spark, rows: DataFrame, keys: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """Drop versions not newer than what earlier batches stored for the path.
+
+    ``keys`` holds the batch's paths as ``doc_id`` (read from the raw batch,
+    so the lookup does not parse it twice).
+    """
+    seen = read_lookup(spark, base + "/versions", keys, "doc_id", batch_id)
     if seen is None:
         return rows
     stored = seen.groupBy("doc_id").agg(F.max("modification_time").alias("stored_time"))
@@ -70,12 +75,13 @@ def _versioned_handler(spark, base: str, outputs):
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = A.parse_articles(batch)
-        admitted = _admit_newer(spark, _newest_in_batch(parsed), base, batch_id)
+        keys = batch.select(F.col("path").alias("doc_id"))
+        admitted = _admit_newer(spark, _newest_in_batch(parsed), keys, base, batch_id)
         admitted = admitted.persist()
         try:
             for name, build in outputs.items():
                 write_batch(build(admitted), f"{base}/{name}", batch_id)
-            write_batch(_version_rows(admitted), f"{base}/versions", batch_id)
+            write_batch(_version_rows(admitted), f"{base}/versions", batch_id, "doc_id")
         finally:
             admitted.unpersist()
     return handle
@@ -136,7 +142,8 @@ def utc_day(ts) -> F.Column:
 def _new_versions(spark, batch: DataFrame, base: str, batch_id: int) -> DataFrame:
     """Distinct (path, time) versions of the batch not stored by earlier batches."""
     fresh = batch.dropDuplicates(["path", "modification_time"])
-    seen = read_log(spark, base + "/versions", before=batch_id)
+    seen = read_lookup(spark, base + "/versions", fresh.select(F.col("path").alias("doc_id")),
+                       "doc_id", batch_id)
     if seen is not None:
         fresh = fresh.join(seen.select(F.col("doc_id").alias("path"), "modification_time"),
                            ["path", "modification_time"], "left_anti")
@@ -157,7 +164,7 @@ def stream_daily_mentions(spark: SparkSession, source: str, vocab: DataFrame, ba
             counts = (per_file.groupBy(utc_day(F.col("modification_time")).alias("day"), "kind")
                       .agg(F.sum("n").alias("n_mentions"), F.count("*").alias("n_files")))
             write_batch(counts, base + "/counts", batch_id)
-            write_batch(_version_rows(parsed), base + "/versions", batch_id)
+            write_batch(_version_rows(parsed), base + "/versions", batch_id, "doc_id")
         finally:
             parsed.unpersist()
     return run_to_end(article_stream(spark, source, max_files), handle, base + "/_checkpoint",
@@ -176,7 +183,7 @@ def stream_journal_counts(spark: SparkSession, source: str, base: str,
     """Log every new version with its readability; counts are read per journal."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_versions(spark, batch, base, batch_id)
-        write_batch(_version_rows(A.parse_articles(fresh)), base + "/versions", batch_id)
+        write_batch(_version_rows(A.parse_articles(fresh)), base + "/versions", batch_id, "doc_id")
     return run_to_end(article_stream(spark, source, max_files), handle, base + "/_checkpoint",
                       available_now)
 

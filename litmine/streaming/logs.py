@@ -16,8 +16,39 @@ from pyspark.sql import functions as F
 from litmine.session import path_exists
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+LOOKUP_BUCKETS = 64
+
+
+def bucket_of(key) -> F.Column:
+    """Hash bucket of a key, the partition column of lookup logs."""
+    return F.pmod(F.xxhash64(key), F.lit(LOOKUP_BUCKETS)).cast("int")
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int, bucket_key: str | None = None) -> None:
+    """Write one batch's rows; with ``bucket_key`` they are split by its hash bucket,
+    so later lookups read only the buckets they need."""
+    writer = df
+    if bucket_key is not None:
+        writer = df.withColumn("bucket", bucket_of(F.col(bucket_key)))
+        writer.write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{table}/batch_id={int(batch_id)}")
+        return
+    writer.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+
+
+def read_lookup(spark: SparkSession, table: str, keys: DataFrame, key: str, before: int):
+    """Rows of earlier batches in the buckets of ``keys`` (a small batch-side frame).
+
+    Partition pruning on ``batch_id`` and ``bucket`` keeps a lookup from
+    scanning the whole history.
+    """
+    log = read_log(spark, table, before=before)
+    if log is None:
+        return None
+    buckets = [r[0] for r in keys.select(bucket_of(F.col(key))).distinct().collect()]
+    if not buckets:
+        return None
+    return log.where(F.col("bucket").isin(buckets)).drop("bucket")
 
 
 def read_log(spark: SparkSession, table: str, schema=None, before: int | None = None):

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from litmine.operators.wiki import latest_wiki_revisions
 from litmine.sources import schemas
-from litmine.streaming.logs import read_log, run_to_end, stream_source, write_batch
+from litmine.streaming.logs import read_log, read_lookup, run_to_end, stream_source, write_batch
 
 
 def stream_latest_wiki(spark: SparkSession, source: str, base: str,
                        max_files: int | None = None, available_now: bool = True):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_wiki_revisions(batch)
-        prior = read_log(spark, base + "/pages", before=batch_id)
+        latest = latest_wiki_revisions(batch).persist()
+        prior = read_lookup(spark, base + "/pages", latest.select("page_id"), "page_id", batch_id)
         if prior is not None:
             best = prior.groupBy("page_id").agg(
                 F.max(F.struct("timestamp", "rev_id")).alias("stored"))
@@ -29,7 +29,8 @@ def stream_latest_wiki(spark: SparkSession, source: str, base: str,
                       .where(F.col("stored").isNull()
                              | (F.struct("timestamp", "rev_id") > F.col("stored")))
                       .drop("stored"))
-        write_batch(latest, base + "/pages", batch_id)
+        write_batch(latest, base + "/pages", batch_id, "page_id")
+        latest.unpersist()
     stream = stream_source(spark, source, schemas.WIKI_DUMP, max_files)
     return run_to_end(stream, handle, base + "/_checkpoint", available_now)
 
