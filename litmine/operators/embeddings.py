@@ -36,14 +36,16 @@ def usable_vectors(word_vectors: DataFrame) -> DataFrame:
             .select("word", F.col("vector").cast("array<double>").alias("vector")))
 
 
-def _rank(rows: DataFrame, k: int) -> DataFrame:
+def rank_top_k(rows: DataFrame, k: int) -> DataFrame:
+    """Global top-k per query from local candidates (cosine desc, word asc)."""
     w = Window.partitionBy("term").orderBy(F.desc(F.round("cosine", 12)), F.asc("neighbour"))
     return (rows.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("term", "neighbour", "rank", "cosine"))
 
 
-def _top_k_block(queries_local, candidates: DataFrame, k: int) -> DataFrame:
+def top_k_block(queries_local, candidates: DataFrame, k: int) -> DataFrame:
+    """Local top-k rows for a block of collected ``(word, vector)`` queries."""
     spark = candidates.sparkSession
     q_words = [r[0] for r in queries_local]
     q = as_matrix([r[1] for r in queries_local])
@@ -82,17 +84,17 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int = 3,
     n_blocks = max(1, -(-n_q // per_block))
     parts = []
     if n_blocks == 1:
-        parts.append(_top_k_block(queries.select("word", "vector").collect(), candidates, k))
+        parts.append(top_k_block(queries.select("word", "vector").collect(), candidates, k))
     else:
         keyed = queries.select("word", "vector",
                                F.pmod(F.xxhash64("word"), F.lit(n_blocks)).alias("_b"))
         for b in range(n_blocks):
             block = keyed.where(F.col("_b") == b).select("word", "vector").collect()
-            parts.append(_top_k_block(block, candidates, k))
+            parts.append(top_k_block(block, candidates, k))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return _rank(rows, k)
+    return rank_top_k(rows, k)
 
 
 def vocabulary_queries(vocab: DataFrame, vectors: DataFrame) -> DataFrame:

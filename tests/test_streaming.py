@@ -127,3 +127,14 @@ def test_upsert_and_incremental_corpus(spark, sf001):
     lines = sorted(r["line"] for r in incremental.incremental_corpus(spark, sf001).collect())
     want = sorted(r["sentence"] for r in mining.split_sentences_job(spark, sf001).collect())
     assert lines == want
+
+
+def test_mine_triples_reuses_stages(spark, sf001):
+    from litmine.session import list_names, work_dir
+    cols = ["doc_id", "para_idx", "chemical", "protein", "disease"]
+    first = _rows(mining.mine_triples(spark, sf001), cols)
+    stages = list_names(spark, work_dir(spark, "triples"))
+    second = _rows(mining.mine_triples(spark, sf001), cols)
+    assert first == second
+    assert list_names(spark, work_dir(spark, "triples")) == stages
+    assert len(list_names(spark, work_dir(spark, "articles"))) >= 1
