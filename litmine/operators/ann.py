@@ -77,13 +77,17 @@ def approx_nearest(queries: DataFrame, candidates: DataFrame, k: int = 3,
     q_probes = queries.select("word", "vector").mapInArrow(probes, schema)
 
     def per_cluster(qdf, cdf):
-        if len(qdf) == 0 or len(cdf) == 0:
-            return pd.DataFrame({"term": [], "neighbour": [], "cosine": []})
-        q = as_matrix(list(qdf["qv"]))
-        c = as_matrix(list(cdf["vector"]))
-        q_norm = np.sqrt((q * q).sum(axis=1))
-        rows = list(local_top_k(cosine_matrix(q, q_norm, c), list(qdf["q"]), list(cdf["word"]), k))
-        return pd.DataFrame(rows, columns=["term", "neighbour", "cosine"])
+        rows = []
+        if len(qdf) and len(cdf):
+            q = as_matrix(list(qdf["qv"]))
+            c = as_matrix(list(cdf["vector"]))
+            q_norm = np.sqrt((q * q).sum(axis=1))
+            rows = list(local_top_k(cosine_matrix(q, q_norm, c), list(qdf["q"]),
+                                    list(cdf["word"]), k))
+        return pd.DataFrame({
+            "term": pd.Series([r[0] for r in rows], dtype=object),
+            "neighbour": pd.Series([r[1] for r in rows], dtype=object),
+            "cosine": pd.Series([r[2] for r in rows], dtype="float64")})
 
     out = T.StructType([T.StructField("term", T.StringType()),
                         T.StructField("neighbour", T.StringType()),
