@@ -5,41 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litmine.functions.text import tokens_of
 from litmine.operators import articles as A
-from litmine.operators.matching import select_mentions, tag_tokens
+from litmine.operators.matching import tag_tokens
 from litmine.operators.vocabulary import KINDS
+from litmine.session import small_side
 
 
-def attach_evidence(matches: DataFrame, tokens_all: DataFrame, latest: DataFrame,
+def attach_evidence(sentences_all: DataFrame, latest: DataFrame, vocab: DataFrame,
                     lexicon: DataFrame) -> DataFrame:
     """Triples plus ``<kind>_tags``: the chosen sentence's (token, tag) list.
 
-    Only sentences that hold a chosen term are tagged: the tokens are
-    semi-joined with those sentence keys first, so tagging touches a small
-    share of the corpus.  Each sentence list is built from explicit token
-    positions, never from the arrival order of rows.
+    Each matched token carries its sentence text, so the chosen sentences
+    come out of the same single pass over the corpus that finds the matches;
+    only those few sentences are tokenised again and tagged.  Token order is
+    explicit (``tok_idx``), never the arrival order of rows.
     """
-    picked = select_mentions(matches).where(
-        F.col("chemical").isNotNull() & F.col("protein").isNotNull()
-        & F.col("disease").isNotNull())
-    keys = None
+    terms, _ = small_side(vocab.select("kind", "term", "term_pos").where(
+        F.col("term").isNotNull() & ~F.col("term").contains(" ")))
+    toks = sentences_all.select("doc_id", "modification_time", "para_idx", "sent_idx", "sentence",
+                                F.explode(tokens_of(F.col("sentence"))).alias("token"))
+    matches = A.only_current(toks.join(terms, F.col("token") == F.col("term")), latest)
+    picks = matches.groupBy("doc_id", "para_idx").agg(*[
+        F.max(F.when(F.col("kind") == k, F.struct("sent_idx", "term_pos", "term", "sentence")))
+        .alias(k) for k in KINDS])
+    picked = picks.where(F.col("chemical").isNotNull() & F.col("protein").isNotNull()
+                         & F.col("disease").isNotNull())
+    chosen = None
     for k in KINDS:
-        part = picked.select("doc_id", "para_idx", F.col(f"{k}.sent_idx").alias("sent_idx"))
-        keys = part if keys is None else keys.unionByName(part)
-    keys = keys.distinct()
-    needed = tokens_all.join(keys, ["doc_id", "para_idx", "sent_idx"], "left_semi")
-    needed = A.keep_current(needed, latest, ["doc_id", "para_idx", "sent_idx", "tok_idx"])
-    tagged = tag_tokens(needed.select("doc_id", "para_idx", "sent_idx", "tok_idx", "token"),
-                        lexicon)
+        part = picked.select("doc_id", "para_idx", F.col(f"{k}.sent_idx").alias("sent_idx"),
+                             F.col(f"{k}.sentence").alias("sentence"))
+        chosen = part if chosen is None else chosen.unionByName(part)
+    chosen = chosen.dropDuplicates(["doc_id", "para_idx", "sent_idx"])
+    sent_toks = chosen.select("doc_id", "para_idx", "sent_idx",
+                              F.posexplode(tokens_of(F.col("sentence"))).alias("tok_idx", "token"))
+    tagged = tag_tokens(sent_toks, lexicon)
     sentences = tagged.groupBy("doc_id", "para_idx", "sent_idx").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("tok_idx", "token", "tag"))),
                     lambda e: F.struct(e["token"].alias("token"), e["tag"].alias("tag")))
         .alias("tags"))
-    out = picked.select("doc_id", "para_idx", *[F.col(k) for k in KINDS],
+    out = picked.select("doc_id", "para_idx", *[F.col(f"{k}.term").alias(k) for k in KINDS],
                         *[F.col(f"{k}.sent_idx").alias(f"_{k}_sent") for k in KINDS])
     for k in KINDS:
         s = sentences.select("doc_id", "para_idx", F.col("sent_idx").alias(f"_{k}_sent"),
                              F.col("tags").alias(f"{k}_tags"))
         out = out.join(s, ["doc_id", "para_idx", f"_{k}_sent"], "left")
-    return out.select("doc_id", "para_idx", *[F.col(f"{k}.term").alias(k) for k in KINDS],
-                      *[f"{k}_tags" for k in KINDS])
+    return out.select("doc_id", "para_idx", *KINDS, *[f"{k}_tags" for k in KINDS])

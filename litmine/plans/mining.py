@@ -300,8 +300,7 @@ def attach_evidence(spark, folder):
     """Triples with, per kind, the tagged sentence the chosen term came from."""
     corpus = _corpus(spark, folder)
     from litmine.operators.evidence import attach_evidence as attach
-    matches = corpus.matches(_vocab(spark, folder))
-    return attach(matches, corpus.tokens_all(), corpus.latest,
+    return attach(corpus.sentences_all(), corpus.latest, _vocab(spark, folder),
                   tables.pos_lexicon(spark, folder))
 
 
