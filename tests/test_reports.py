@@ -126,3 +126,72 @@ def test_vocabulary_file_round_trip(spark, ref):
     lists = {r["kind"]: r["terms"] for r in mining.build_vocabulary(spark, folder).collect()}
     for kind in ("chemical", "protein", "disease"):
         assert lists[kind] == [t for k, t, _, _, _ in vocab if k == kind]
+
+
+def _date(root):
+    import datetime
+    d = next(root.iter("pub-date"), None)
+    if d is None:
+        return None, None
+    y, m, dd = (_number(d.find(x)) for x in ("year", "month", "day"))
+    try:
+        full = datetime.date(y, m, dd) if None not in (y, m, dd) else None
+    except ValueError:
+        full = None
+    return y, full
+
+
+def test_dated_reports(spark, ref):
+    folder, corpus, vocab = ref
+    m = brute.matches(corpus, vocab)
+    years = {p: _date(root)[0] for p, (ok, _, root) in corpus.parsed.items() if ok}
+    dates = {p: _date(root)[1] for p, (ok, _, root) in corpus.parsed.items() if ok}
+    per = defaultdict(set)
+    for p, i, j, k, kind, term, pos in m:
+        per[(years[p], kind, term)].add(p)
+    want = sorted(((y if y is not None else -1), kind, t, len(d)) for (y, kind, t), d in per.items())
+    got = sorted(((r["pub_year"] if r["pub_year"] is not None else -1), r["kind"], r["term"],
+                  r["n_articles"]) for r in mining.mentions_by_year(spark, folder).collect())
+    assert got == want
+    first = defaultdict(list)
+    for p, i, c, pr, d in brute.triples(m):
+        first[(c, pr, d)].append(p)
+    got_f = {(r["chemical"], r["protein"], r["disease"]): r
+             for r in mining.first_seen_triples(spark, folder).collect()}
+    assert set(got_f) == set(first)
+    for key, docs in first.items():
+        dated = sorted((dates[p], p) for p in set(docs) if dates[p] is not None)
+        r = got_f[key]
+        assert r["n_articles"] == len(set(docs))
+        assert (r["first_date"], r["first_doc_id"]) == (dated[0] if dated else (None, None))
+
+
+def test_journal_summary(spark, ref):
+    folder, corpus, vocab = ref
+    m = brute.matches(corpus, vocab)
+    n_tri = Counter(brute.journal(p) for p, *_ in brute.triples(m))
+    n_par = Counter(brute.journal(p) for p, *_ in corpus.paragraphs())
+    n_sen = Counter(brute.journal(p) for p, *_ in corpus.sentences())
+    files = Counter(brute.journal(p) for p in corpus.current)
+    bad = Counter(brute.journal(p) for p, (ok, _, _) in corpus.parsed.items() if not ok)
+    got = {r["journal"]: r for r in mining.journal_summary(spark, folder).collect()}
+    assert set(got) == set(files)
+    for j, r in got.items():
+        assert (r["n_files"], r["n_unreadable"], r["n_paragraphs"], r["n_sentences"],
+                r["n_triples"]) == (files[j], bad[j], n_par[j], n_sen[j], n_tri[j])
+
+
+def test_validate_tagged_tokens(spark):
+    from litmine.operators.tagger import validate_sequences
+    # Made-up token rows for the test, one problem per sequence.
+    rows = [(1, 0, "a", "O"), (1, 1, "b", "O"),
+            (2, 0, "a", "O"), (2, 0, "a", "B-DIS"),
+            (3, 0, "a", "O"), (3, 2, "b", "O"),
+            (4, 0, "a", None), (4, 1, "b", "O"),
+            (5, 0, "a", "X"),
+            (6, 0, "a", "O"), (6, 1, "b", "I-DIS"), (6, 2, "c", "B-DIS"), (6, 3, "d", "I-DIS"),
+            (7, 0, "a", "O"), (7, 0, "a", "O")]
+    df = spark.createDataFrame(rows, "seq_id long, tok_idx int, token string, label string")
+    got = sorted(tuple(r) for r in validate_sequences(df).collect())
+    assert got == [(2, "conflict", 2), (3, "gap", 2), (4, "partial_labels", 1),
+                   (5, "unknown_label", 1), (6, "orphan_inside", 1)]
