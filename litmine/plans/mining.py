@@ -105,12 +105,13 @@ def corpus_counts(spark, folder):
         F.sum("n_paragraphs").alias("paragraphs"),
         F.sum("n_sentences").alias("sentences"),
         F.sum("n_tokens").alias("tokens"))
-    row = listing.crossJoin(stats)  # two one-row aggregates side by side
-    stages = ["directories", "rows", "files", "readable", "paragraphs", "sentences", "tokens"]
-    pairs = F.array(*[F.struct(F.lit(s).alias("stage"),
-                               F.coalesce(F.col(s), F.lit(0)).cast("long").alias("n"))
-                      for s in stages])
-    return row.select(F.explode(pairs).alias("p")).select("p.stage", "p.n")
+    def as_rows(agg, stages):
+        pairs = F.array(*[F.struct(F.lit(s).alias("stage"),
+                                   F.coalesce(F.col(s), F.lit(0)).cast("long").alias("n"))
+                          for s in stages])
+        return agg.select(F.explode(pairs).alias("p")).select("p.stage", "p.n")
+    return (as_rows(listing, ["directories", "rows", "files"])
+            .unionByName(as_rows(stats, ["readable", "paragraphs", "sentences", "tokens"])))
 
 
 def duplicate_paragraphs(spark, folder):
@@ -347,6 +348,34 @@ def pair_cooccurrence(spark, folder):
         F.sum("n").alias("n_paragraphs"), F.count("*").alias("n_articles"))
 
 
+def term_cooccurrence_pmi(spark, folder):
+    """Pointwise mutual information of cross-kind term pairs over paragraphs.
+
+    pmi = ln(n_ab * N / (n_a * n_b)), where n_ab counts paragraphs holding
+    both terms, n_a and n_b the paragraphs holding each term (of its kind),
+    and N all paragraphs of current readable articles.  High values mark
+    pairs that appear together far more often than their frequencies
+    suggest, which makes better relation edges than raw counts.
+    """
+    corpus = _corpus(spark, folder)
+    pairs = pair_cooccurrence(spark, folder)
+    m = (corpus.matches(_vocab(spark, folder))
+         .select("kind", "term", "doc_id", "para_idx").distinct())
+    per_term = m.groupBy("kind", "term").agg(F.count("*").alias("n"))
+    n_total = (_current_stats(corpus).where("readable")
+               .agg(F.sum("n_paragraphs")).first()[0]) or 0
+    a = per_term.select(F.col("kind").alias("kind_a"), F.col("term").alias("term_a"),
+                        F.col("n").alias("n_a"))
+    b = per_term.select(F.col("kind").alias("kind_b"), F.col("term").alias("term_b"),
+                        F.col("n").alias("n_b"))
+    kinds = pairs.select("*", F.split("pair", "-")[0].alias("kind_a"),
+                         F.split("pair", "-")[1].alias("kind_b"))
+    joined = kinds.join(a, ["kind_a", "term_a"]).join(b, ["kind_b", "term_b"])
+    pmi = F.log(F.col("n_paragraphs") * F.lit(float(n_total)) / (F.col("n_a") * F.col("n_b")))
+    return joined.select("pair", "term_a", "term_b", "n_paragraphs", "n_a", "n_b",
+                         pmi.alias("pmi"))
+
+
 def _term_frequency(spark, folder):
     m = (_corpus(spark, folder).matches(_vocab(spark, folder))
          .select("kind", "term", "doc_id", "para_idx", "sent_idx", "tok_idx").distinct())

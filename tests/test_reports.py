@@ -195,3 +195,26 @@ def test_validate_tagged_tokens(spark):
     got = sorted(tuple(r) for r in validate_sequences(df).collect())
     assert got == [(2, "conflict", 2), (3, "gap", 2), (4, "partial_labels", 1),
                    (5, "unknown_label", 1), (6, "orphan_inside", 1)]
+
+
+def test_term_cooccurrence_pmi(spark, ref):
+    import math
+    folder, corpus, vocab = ref
+    per = defaultdict(lambda: defaultdict(set))
+    term_paras = defaultdict(set)
+    for p, i, j, k, kind, term, pos in brute.matches(corpus, vocab):
+        per[(p, i)][kind].add(term)
+        term_paras[(kind, term)].add((p, i))
+    n_total = sum(1 for _ in corpus.paragraphs())
+    pairs = defaultdict(set)
+    for para, ks in per.items():
+        for a, b in (("chemical", "protein"), ("chemical", "disease"), ("protein", "disease")):
+            for ta in ks[a]:
+                for tb in ks[b]:
+                    pairs[(a, b, ta, tb)].add(para)
+    got = {(r["pair"], r["term_a"], r["term_b"]): r["pmi"]
+           for r in mining.term_cooccurrence_pmi(spark, folder).collect()}
+    assert len(got) == len(pairs)
+    for (a, b, ta, tb), paras in pairs.items():
+        want = math.log(len(paras) * n_total / (len(term_paras[(a, ta)]) * len(term_paras[(b, tb)])))
+        assert abs(got[(f"{a}-{b}", ta, tb)] - want) < 1e-9
