@@ -94,15 +94,20 @@ def latest_versions(files: DataFrame) -> DataFrame:
                  F.max_by("copies", "modification_time").alias("copies")))
 
 
-def keep_current(rows: DataFrame, latest: DataFrame, keys: list[str]) -> DataFrame:
+def keep_current(rows: DataFrame, latest: DataFrame | None, keys: list[str]) -> DataFrame:
     """Keep rows of each path's newest version, once each.
 
+    ``latest`` None means the rows already come from current versions only,
+    one parse per path (a stored article stage), and are returned as they are.
+
     ``rows`` carries ``doc_id`` and ``modification_time``.  Rows of older
     versions are dropped, and rows repeated by identical listings collapse to
     one per ``keys``.  The join on ``doc_id`` leaves the result hash
     partitioned by path, so the de-duplication and any later grouping by path
     need no further shuffle.
     """
+    if latest is None:
+        return rows
     return (rows.join(latest.select("doc_id", "latest_time"), "doc_id")
             .where(F.col("modification_time") == F.col("latest_time"))
             .drop("latest_time")
@@ -112,6 +117,8 @@ def keep_current(rows: DataFrame, latest: DataFrame, keys: list[str]) -> DataFra
 def only_current(rows: DataFrame, latest: DataFrame) -> DataFrame:
     """Rows of each path's newest version, repeats kept (for idempotent consumers
     such as max-picks, which need no de-duplication shuffle)."""
+    if latest is None:
+        return rows
     return (rows.join(latest.select("doc_id", "latest_time"), "doc_id")
             .where(F.col("modification_time") == F.col("latest_time"))
             .drop("latest_time"))
@@ -125,6 +132,8 @@ def current_counts(counts: DataFrame, latest: DataFrame, count_cols: list[str])
     number of copies, which is divided out here.  This lets jobs aggregate
     tokens per file before any shuffle.
     """
+    if latest is None:
+        return counts
     joined = (counts.join(latest, "doc_id")
               .where(F.col("modification_time") == F.col("latest_time")))
     fixed = [(F.col(c) / F.col("copies")).cast("long").alias(c) for c in count_cols]

@@ -18,12 +18,33 @@ from litmine.operators.text import split_sentences, tokenize
 
 
 class Corpus:
-    """Lazy layers of an article listing (``path, modification_time, length, content``)."""
+    """Lazy layers of an article listing (``path, modification_time, length, content``).
 
-    def __init__(self, files: DataFrame):
+    Built from a listing, every layer covers all listed versions and the
+    current-version filter is applied late, to small rows.  Built from
+    ``current`` (the stored parse of each path's current version, see
+    ``stored``), the layers are current already and no filter is needed.
+    """
+
+    def __init__(self, files: DataFrame | None, current: DataFrame | None = None):
         self.files = files
-        self.latest = A.latest_versions(files)
-        self.parsed = A.parse_articles(files)
+        if current is None:
+            self.latest = A.latest_versions(files)
+            self.parsed = A.parse_articles(files)
+        else:
+            self.latest = None
+            self.parsed = current
+
+    @classmethod
+    def stored(cls, spark, files: DataFrame, path: str) -> "Corpus":
+        """Corpus over the stored parse at ``path``, built first if unfinished.
+
+        The stage holds one parsed row per path (its current version); every
+        report over the same input reads it instead of parsing the XML again,
+        and reads only the columns it uses.
+        """
+        from litmine.sinks.stages import stored
+        return cls(files, current=stored(spark, path, lambda: A.current_articles(files)))
 
     # -- all listed versions (narrow, no shuffle) --------------------------
     def paragraphs_all(self) -> DataFrame:
@@ -43,6 +64,14 @@ class Corpus:
         """Current parsed version of each path (readable or not)."""
         return A.keep_current(self.parsed, self.latest, ["doc_id"])
 
+    def only(self, rows: DataFrame) -> DataFrame:
+        """Rows of current versions (repeats kept; for max-picks)."""
+        return A.only_current(rows, self.latest)
+
+    def counts(self, rows: DataFrame, count_cols: list[str]) -> DataFrame:
+        """Per-version counts of current versions, repeats undone."""
+        return A.current_counts(rows, self.latest, count_cols)
+
     def paragraphs(self) -> DataFrame:
         return self.current(self.paragraphs_all(), ["doc_id", "para_idx"])
 
@@ -64,7 +93,7 @@ class Corpus:
     def triples(self, vocab: DataFrame) -> DataFrame:
         """Triples of current versions.  The pick is a max, so repeats are harmless
         and the version filter runs on the few matched rows only."""
-        m = A.only_current(M.match_terms(self.tokens_all(), vocab), self.latest)
+        m = self.only(M.match_terms(self.tokens_all(), vocab))
         return M.find_triples(m, vocab=vocab)
 
 

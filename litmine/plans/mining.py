@@ -24,7 +24,14 @@ TRIPLE_COLS = ["doc_id", "para_idx", "chemical", "protein", "disease"]
 
 
 def _corpus(spark: SparkSession, folder: str) -> Corpus:
-    return Corpus(tables.article_files(spark, folder))
+    """Corpus over the stored parse of the folder's article files (built once per input)."""
+    files = tables.article_files(spark, folder)
+    return Corpus.stored(spark, files, _articles_base(spark, folder) + "/current")
+
+
+def _articles_base(spark: SparkSession, folder: str) -> str:
+    key = stage_key("articles", input_signature(spark, tables.table_path(folder, "article_files")))
+    return work_dir(spark, "articles", key)
 
 
 def _vocab(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,10 +51,8 @@ def scan_articles(spark, folder):
 
 def _articles_stage(spark, folder):
     """Stored parse of each path's current version (one row per path)."""
-    files = tables.article_files(spark, folder)
-    key = stage_key("articles", input_signature(spark, tables.table_path(folder, "article_files")))
-    base = work_dir(spark, "articles", key)
-    return stored(spark, base + "/current", lambda: A.current_articles(files)), base
+    base = _articles_base(spark, folder)
+    return _corpus(spark, folder).parsed, base
 
 
 def extract_paragraphs(spark, folder):
@@ -83,8 +88,15 @@ def strip_char_refs(spark, folder):
     return A.strip_char_refs(tables.article_files(spark, folder))
 
 
+def _metadata(spark, folder):
+    """Bibliographic fields of readable current articles, from the stored parse."""
+    return (A.version_metadata(_corpus(spark, folder).parsed)
+            .where(F.col("error").isNull())
+            .select("doc_id", *A.METADATA, "n_paragraphs"))
+
+
 def article_metadata(spark, folder):
-    return A.article_metadata(tables.article_files(spark, folder))
+    return _metadata(spark, folder)
 
 
 def _current_stats(corpus: Corpus) -> DataFrame:
@@ -139,7 +151,7 @@ def article_text_stats(spark, folder):
 
 def article_length_quantiles(spark, folder):
     """Approximate p50, p90 and p99 of paragraphs per readable article, per journal."""
-    meta = A.article_metadata(tables.article_files(spark, folder))
+    meta = _metadata(spark, folder)
     q = F.percentile_approx("n_paragraphs", [0.5, 0.9, 0.99], 10000)
     return (meta.groupBy(A.journal_of(F.col("doc_id")).alias("journal"))
             .agg(q.alias("q"), F.count("*").alias("n_articles"))
@@ -242,12 +254,9 @@ def mine_triples(spark, folder):
     articles, their paragraphs, the quarantine of unreadable files, the
     vocabulary, and the triples table itself.
     """
-    files_path = tables.table_path(folder, "article_files")
     desc_path = tables.table_path(folder, "descriptors")
-    files = tables.article_files(spark, folder)
-    a_key = stage_key("articles", input_signature(spark, files_path))
-    a_base = work_dir(spark, "articles", a_key)
-    current = stored(spark, a_base + "/current", lambda: A.current_articles(files))
+    current, a_base = _articles_stage(spark, folder)
+    a_key = a_base.rsplit("/", 1)[-1]
     stored(spark, a_base + "/quarantine",
            lambda: current.where(F.col("error").isNotNull())
            .select("doc_id", "modification_time", "error"))
@@ -276,14 +285,14 @@ def mine_triples_ignore_case(spark, folder):
     corpus = _corpus(spark, folder)
     vocab = _vocab(spark, folder)
     m = M.match_terms(corpus.tokens_all(), vocab, ignore_case=True)
-    return M.find_triples(A.only_current(m, corpus.latest), vocab=vocab)
+    return M.find_triples(corpus.only(m), vocab=vocab)
 
 
 def mine_triples_phrases(spark, folder):
     corpus = _corpus(spark, folder)
     vocab = _vocab(spark, folder)
     m = M.match_phrases(corpus.sentences_all(), vocab)
-    return M.find_triples(A.only_current(m, corpus.latest), vocab=vocab)
+    return M.find_triples(corpus.only(m), vocab=vocab)
 
 
 def find_triples_all_combinations(spark, folder):
@@ -452,7 +461,7 @@ def unmatched_frequent_tokens(spark, folder, k=100):
     words = corpus.tokens_all().where(F.col("token").rlike("^[a-z]+$"))
     per_version = words.groupBy("doc_id", "modification_time", "token").agg(
         F.count("*").alias("n"))
-    current = A.current_counts(per_version, corpus.latest, ["n"])
+    current = corpus.counts(per_version, ["n"])
     terms = _vocab(spark, folder).select(F.col("term").alias("token")).where(
         F.col("token").isNotNull()).distinct()
     from litmine.session import small_side
