@@ -72,19 +72,27 @@ def quarantine_articles(spark, folder):
 
 
 def split_sentences_job(spark, folder):
+    """Sentences of current readable articles: ASCII-cleaned, cut after '.', '!' or '?' plus white
+    space, abbreviations kept whole.
+    """
     return _corpus(spark, folder).sentences().select("doc_id", "para_idx", "sent_idx", "sentence")
 
 
 def tokenize_job(spark, folder):
+    """Word and punctuation tokens of every sentence, numbered within the sentence."""
     return _corpus(spark, folder).tokens().select("doc_id", "para_idx", "sent_idx", "tok_idx",
                                                   "token")
 
 
 def sample_articles(spark, folder, fraction=0.01, seed=42):
+    """Distinct paths kept by a seeded draw on the path: the same sample on every rerun and
+    partitioning.
+    """
     return A.sample_articles(tables.article_files(spark, folder), fraction, seed)
 
 
 def strip_char_refs(spark, folder):
+    """Raw text of each current file with numeric character references removed and counted."""
     return A.strip_char_refs(tables.article_files(spark, folder))
 
 
@@ -96,6 +104,7 @@ def _metadata(spark, folder):
 
 
 def article_metadata(spark, folder):
+    """Archive id, journal, title, publication date and paragraph count of each readable article."""
     return _metadata(spark, folder)
 
 
@@ -201,22 +210,29 @@ def journal_summary(spark, folder):
 
 # ---------------------------------------------------------------- vocabulary
 def classify_descriptors(spark, folder):
+    """Descriptors classified as chemical, protein or disease by their first qualifying tree
+    number.
+    """
     return V.classify_descriptors(tables.descriptors(spark, folder))
 
 
 def validate_descriptors(spark, folder):
+    """Descriptor records that classification will drop or that look malformed, with the issue."""
     return V.validate_descriptors(tables.descriptors(spark, folder))
 
 
 def scan_vocabulary(spark, folder):
+    """Saved vocabulary files as one row per listed term with kind and list position."""
     return V.scan_vocabulary(tables.vocab_files(spark, folder))
 
 
 def vocabulary_conflicts(spark, folder):
+    """Terms of a saved file listed under several kinds or repeated within a kind."""
     return V.vocabulary_conflicts(V.scan_vocabulary(tables.vocab_files(spark, folder)))
 
 
 def add_terms(spark, folder):
+    """Descriptor vocabulary with the newest saved file's terms appended after each kind."""
     return V.add_terms(_vocab(spark, folder), V.saved_vocabulary(tables.vocab_files(spark, folder)))
 
 
@@ -233,16 +249,19 @@ def build_vocabulary(spark, folder):
 
 # ---------------------------------------------------------------- matching
 def match_terms(spark, folder):
+    """Every token equal to a vocabulary term (exact, case-sensitive), per vocabulary entry."""
     return _corpus(spark, folder).matches(_vocab(spark, folder)).select(
         "doc_id", "para_idx", "sent_idx", "tok_idx", "kind", "term", "term_pos")
 
 
 def match_terms_ignore_case(spark, folder):
+    """Vocabulary matches of tokens compared in lower case, with the token as written."""
     return _corpus(spark, folder).matches(_vocab(spark, folder), ignore_case=True).select(
         "doc_id", "para_idx", "sent_idx", "tok_idx", "token", "kind", "term", "term_pos")
 
 
 def match_phrases(spark, folder):
+    """Vocabulary terms matched as runs of consecutive tokens, multi-word terms included."""
     return _corpus(spark, folder).phrase_matches(_vocab(spark, folder)).select(
         "doc_id", "para_idx", "sent_idx", "tok_idx", "n_tokens", "kind", "term", "term_pos")
 
@@ -277,11 +296,13 @@ def _triples(spark, folder, vocab=None):
 
 
 def mine_triples_saved_vocab(spark, folder):
+    """Triples with the newest saved vocabulary file instead of the descriptor records."""
     vocab = V.saved_vocabulary(tables.vocab_files(spark, folder))
     return _triples(spark, folder, vocab).select(*TRIPLE_COLS)
 
 
 def mine_triples_ignore_case(spark, folder):
+    """Triples when capitalised or upper-case mentions also count."""
     corpus = _corpus(spark, folder)
     vocab = _vocab(spark, folder)
     m = M.match_terms(corpus.tokens_all(), vocab, ignore_case=True)
@@ -289,6 +310,7 @@ def mine_triples_ignore_case(spark, folder):
 
 
 def mine_triples_phrases(spark, folder):
+    """Triples when multi-word vocabulary terms may also match."""
     corpus = _corpus(spark, folder)
     vocab = _vocab(spark, folder)
     m = M.match_phrases(corpus.sentences_all(), vocab)
@@ -296,11 +318,14 @@ def mine_triples_phrases(spark, folder):
 
 
 def find_triples_all_combinations(spark, folder):
+    """Every matched chemical, protein and disease combination of paragraphs with all three kinds.
+    """
     corpus = _corpus(spark, folder)
     return M.find_triples_all_combinations(corpus.matches(_vocab(spark, folder)))
 
 
 def tag_tokens(spark, folder):
+    """Part-of-speech tag of each token from the tag lexicon (exact word, then lower case)."""
     tokens = _corpus(spark, folder).tokens().select("doc_id", "para_idx", "sent_idx", "tok_idx",
                                                     "token")
     return M.tag_tokens(tokens, tables.pos_lexicon(spark, folder))
@@ -316,6 +341,7 @@ def attach_evidence(spark, folder):
 
 # ---------------------------------------------------------------- reports
 def triple_counts(spark, folder):
+    """Paragraphs and articles reporting each chemical-protein-disease triple."""
     t = _triples(spark, folder)
     return t.groupBy("chemical", "protein", "disease").agg(
         F.count("*").alias("n_paragraphs"), F.count_distinct("doc_id").alias("n_articles"))
@@ -397,12 +423,14 @@ def _term_frequency(spark, folder):
 
 
 def term_article_frequency(spark, folder):
+    """Token occurrences, paragraphs and articles mentioning each vocabulary term."""
     return _term_frequency(spark, folder).select(
         "kind", "term", F.col("n_mentions").cast("long"), F.col("n_paragraphs").cast("long"),
         F.col("n_articles").cast("long"))
 
 
 def top_terms_per_kind(spark, folder, k=10):
+    """The ten most widely mentioned terms of each kind, by articles then mentions."""
     freq = _term_frequency(spark, folder)
     w = Window.partitionBy("kind").orderBy(F.desc("n_articles"), F.desc("n_mentions"),
                                            F.asc("term"))
@@ -427,6 +455,7 @@ def _version_dates(corpus):
 
 
 def mentions_by_year(spark, folder):
+    """Articles per publication year mentioning each term, for trends over time."""
     corpus = _corpus(spark, folder)
     docs = (corpus.matches(_vocab(spark, folder)).select("doc_id", "kind", "term").distinct())
     years = _version_dates(corpus).select("doc_id", "pub_year")
@@ -442,6 +471,7 @@ def calendar_date(year, month, day):
 
 
 def first_seen_triples(spark, folder):
+    """Earliest publication date, and article, at which each triple is reported."""
     corpus = _corpus(spark, folder)
     triples = corpus.triples(_vocab(spark, folder))
     dates = _version_dates(corpus).select(
@@ -475,6 +505,7 @@ def unmatched_frequent_tokens(spark, folder, k=100):
 
 
 def mentions_by_tree_branch(spark, folder):
+    """Mentions rolled up to the top-level branch of each term's deciding tree number."""
     corpus = _corpus(spark, folder)
     classified = V.classify_descriptors(tables.descriptors(spark, folder)).select(
         "kind", "term_pos", F.substring("tree_number", 1, 3).alias("branch"))

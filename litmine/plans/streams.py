@@ -25,12 +25,14 @@ def _base(spark, job, folder, *names):
 
 
 def stream_paragraphs(spark, folder):
+    """Paragraphs table kept current from a stream of article file versions."""
     base = _base(spark, "stream_paragraphs", folder, "article_files")
     S.stream_paragraphs(spark, table_stream_path(folder, "article_files"), base)
     return S.current_paragraphs(spark, base)
 
 
 def stream_triples(spark, folder):
+    """Triples table kept current from a stream of article file versions."""
     base = _base(spark, "stream_triples", folder, "article_files", "descriptors")
     vocab = descriptor_vocabulary(tables.descriptors(spark, folder))
     S.stream_triples(spark, table_stream_path(folder, "article_files"), vocab, base)
@@ -38,6 +40,7 @@ def stream_triples(spark, folder):
 
 
 def stream_daily_mentions(spark, folder):
+    """Mentions by UTC day and kind over every arriving file version."""
     base = _base(spark, "stream_daily_mentions", folder, "article_files", "descriptors")
     vocab = descriptor_vocabulary(tables.descriptors(spark, folder))
     S.stream_daily_mentions(spark, table_stream_path(folder, "article_files"), vocab, base)
@@ -45,12 +48,14 @@ def stream_daily_mentions(spark, folder):
 
 
 def stream_journal_counts(spark, folder):
+    """Per-journal files, versions and unreadable files from a stream of versions."""
     base = _base(spark, "stream_journal_counts", folder, "article_files")
     S.stream_journal_counts(spark, table_stream_path(folder, "article_files"), base)
     return S.journal_counts(spark, base)
 
 
 def stream_latest_wiki(spark, folder):
+    """Current text of each article page from a stream of dump pages."""
     base = _base(spark, "stream_latest_wiki", folder, "wiki_dump")
     SW.stream_latest_wiki(spark, table_stream_path(folder, "wiki_dump"), base)
     return SW.current_pages(spark, base)
