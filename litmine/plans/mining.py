@@ -347,11 +347,6 @@ def triple_counts(spark, folder):
         F.count("*").alias("n_paragraphs"), F.count_distinct("doc_id").alias("n_articles"))
 
 
-def _distinct_mentions(corpus, vocab):
-    return corpus.matches(vocab).select("doc_id", "para_idx", "sent_idx", "tok_idx", "kind",
-                                        "term", "term_pos")
-
-
 PAIR_TYPES = (("chemical", "protein"), ("chemical", "disease"), ("protein", "disease"))
 
 

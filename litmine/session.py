@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,11 +93,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_dir(path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def materialize(df: DataFrame, *name: str) -> DataFrame:
     """Write ``df`` under the shared work folder and read it back.
 
