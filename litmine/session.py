@@ -96,12 +96,12 @@ def local_path(path: str) -> str:
 def materialize(df: DataFrame, *name: str) -> DataFrame:
     """Write ``df`` under the shared work folder and read it back.
 
-    Cuts the lineage of iterative jobs (each round reads the stored result of
-    the previous one), so a lost executor never replays earlier rounds.
+    Cuts the lineage of iterative jobs (each step reads the stored result of
+    the previous one), so a lost executor never replays earlier steps.
     """
     import uuid
     spark = df.sparkSession
-    path = work_dir(spark, "rounds", *name, uuid.uuid4().hex)
+    path = work_dir(spark, "steps", *name, uuid.uuid4().hex)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
