@@ -172,3 +172,57 @@ def expand_vocabulary(vocab: DataFrame, neighbours: DataFrame, threshold: float
     seeds = vocab.select("kind", "term", F.col("term_pos").cast("int"))
     added = append_after(seeds, expansion_additions(seeds, neighbours, threshold, keep))
     return seeds.withColumn("origin", F.lit("seed")).unionByName(added)
+
+
+def expand_in_hops(seeds: DataFrame, graph: DataFrame, threshold: float = 0.15,
+                   max_hops: int = 1000, store=None) -> DataFrame:
+    """Repeated expansion as a breadth-first search over qualifying neighbour edges.
+
+    ``seeds`` is ``(kind, term, term_pos)``; ``graph`` is ``(term, neighbour,
+    rank, cosine)`` for every usable model word.  An edge qualifies when its
+    cosine is at least ``threshold`` and the neighbour is made of lower-case
+    letters.  The words a hop adds to a kind are those at distance ``hop``
+    (at least 1) from the kind's seeds; seeds themselves are not excluded.
+    Each added word carries a path key (seed position, then the ranks along
+    the first path in walk order); ordering a hop by that key is the walk
+    order, so positions are assigned once at the end, continuing after each
+    kind's last seed.  ``store`` writes each hop and reads it back (cutting
+    the lineage); returns ``(kind, term, term_pos, hop)`` for seeds (hop 0)
+    and additions.
+    """
+    edges = (graph.where((F.col("cosine") >= threshold) & F.col("neighbour").rlike(LOWER_WORD))
+             .select(F.col("term").alias("word"), "neighbour", "rank"))
+    if store is not None:
+        edges = store(edges)
+    frontier = seeds.select("kind", F.col("term").alias("word"),
+                            F.array(F.col("term_pos").cast("int")).alias("key"))
+    layers, visited = [], None
+    for hop in range(1, max_hops + 1):
+        step = (frontier.join(edges, "word")
+                .select("kind", F.col("neighbour").alias("word"),
+                        F.concat("key", F.array(F.col("rank").cast("int"))).alias("key"))
+                .groupBy("kind", "word").agg(F.min("key").alias("key")))
+        if visited is not None:
+            step = step.join(visited, ["kind", "word"], "left_anti")
+        step = step.withColumn("hop", F.lit(hop))
+        if store is not None:
+            step = store(step)
+        if step.isEmpty():
+            break
+        layers.append(step)
+        new = step.select("kind", "word")
+        visited = new if visited is None else visited.unionByName(new)
+        frontier = step.select("kind", "word", "key")
+    base = seeds.select("kind", "term", F.col("term_pos").cast("int"), F.lit(0).alias("hop"))
+    if not layers:
+        return base
+    added = layers[0]
+    for layer in layers[1:]:
+        added = added.unionByName(layer)
+    offsets = seeds.groupBy("kind").agg((F.max("term_pos") + 1).alias("offset"))
+    w = Window.partitionBy("kind").orderBy("hop", "key")
+    placed = (added.join(F.broadcast(offsets), "kind", "left")
+              .select("kind", F.col("word").alias("term"),
+                      (F.coalesce("offset", F.lit(0)) + F.row_number().over(w) - 1)
+                      .cast("int").alias("term_pos"), "hop"))
+    return base.unionByName(placed)

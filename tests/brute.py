@@ -189,3 +189,57 @@ def tag(token, best):
     if token in best:
         return best[token]
     return best.get(token.lower())
+
+
+def _neighbour_fn(word_vectors, k=3):
+    vecs = {r["word"]: np.asarray(r["vector"], dtype=np.float64) for r in word_vectors}
+    cand = {w: v for w, v in vecs.items() if np.any(v != 0)}
+    words = sorted(cand)
+    mat = np.asarray([cand[w] for w in words])
+    norms = np.sqrt((mat * mat).sum(axis=1))
+    cache = {}
+
+    def nb(t):
+        if t not in cand:
+            return []
+        if t not in cache:
+            v = cand[t]
+            cos = (mat @ v) / (norms * math.sqrt(float(v @ v)))
+            order = sorted((-round(c, 12), w, c) for c, w in zip(cos, words) if w != t)[:k]
+            cache[t] = [(w, r, c) for r, (_, w, c) in enumerate(order, start=1)]
+        return cache[t]
+    return nb
+
+
+def expansion_hops(vocab, word_vectors, threshold=0.15):
+    """Rows (kind, term, term_pos, hop) of repeated neighbour expansion."""
+    nb = _neighbour_fn(word_vectors)
+    lower = regex.compile(r"\p{Ll}+")
+    rows = [(kind, term, pos, 0) for kind, term, pos, _, _ in vocab]
+    next_pos = defaultdict(int)
+    frontier = defaultdict(list)
+    for kind, term, pos, _, _ in vocab:
+        next_pos[kind] = max(next_pos[kind], pos + 1)
+        frontier[kind].append((pos, term))
+    added = defaultdict(set)
+    hop = 1
+    while True:
+        new_frontier = defaultdict(list)
+        for kind in sorted(frontier):
+            adds = []
+            for pos, term in sorted(frontier[kind]):
+                if term is None or " " in term:
+                    continue
+                for w, r, c in nb(term):
+                    if c >= threshold and lower.fullmatch(w) and w not in added[kind] \
+                            and w not in adds:
+                        adds.append(w)
+            for w in adds:
+                rows.append((kind, w, next_pos[kind], hop))
+                added[kind].add(w)
+                new_frontier[kind].append((next_pos[kind], w))
+                next_pos[kind] += 1
+        if not any(new_frontier.values()):
+            return rows
+        frontier = new_frontier
+        hop += 1

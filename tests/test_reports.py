@@ -218,3 +218,13 @@ def test_term_cooccurrence_pmi(spark, ref):
     for (a, b, ta, tb), paras in pairs.items():
         want = math.log(len(paras) * n_total / (len(term_paras[(a, ta)]) * len(term_paras[(b, tb)])))
         assert abs(got[(f"{a}-{b}", ta, tb)] - want) < 1e-9
+
+
+def test_expansion_hops(spark, ref):
+    folder, _, vocab = ref
+    want = sorted(brute.expansion_hops(vocab, brute.load(folder, "word_vectors")),
+                  key=lambda r: (r[0], r[2]))
+    got = sorted(((r["kind"], r["term"], r["term_pos"], r["hop"])
+                  for r in embedding.expand_vocabulary_hops(spark, folder).collect()),
+                 key=lambda r: (r[0], r[2]))
+    assert got == want
