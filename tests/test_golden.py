@@ -128,3 +128,13 @@ def test_sample_is_stable(spark):
     c = {r[0] for r in paths.where(A.sample_paths(F.col("p"), 0.05, 7)).collect()}
     assert a == b and a <= c
     assert abs(len(a) - 200) <= 4 * (200 * 0.99) ** 0.5
+
+
+def test_results_do_not_depend_on_broadcast(spark, monkeypatch):
+    import litmine.session as session
+    texts = ["We gave aspirin and insulin. Serum albumin fell in asthma.",
+             "Both insulin and aspirin raised ferritin. Later aspirin eased anemia."]
+    with_broadcast = _triples(spark, texts)
+    monkeypatch.setattr(session, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(session.small_side, "__defaults__", (0,))
+    assert _triples(spark, texts) == with_broadcast
