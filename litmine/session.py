@@ -34,9 +34,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "litmine", *parts])
 
 
+# Version of the stored-stage formats; raise it whenever what a stage holds changes,
+# so stages written by an older build are never reused.
+STAGE_FORMAT = 3
+
+
 def stage_key(*inputs) -> str:
-    """Short stable digest of a stage's inputs and parameters."""
-    text = json.dumps(inputs, sort_keys=True, default=str)
+    """Short stable digest of a stage's inputs, parameters and the stage format."""
+    text = json.dumps([STAGE_FORMAT, *inputs], sort_keys=True, default=str)
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
