@@ -138,3 +138,29 @@ def test_mine_triples_reuses_stages(spark, sf001):
     assert first == second
     assert list_names(spark, work_dir(spark, "triples")) == stages
     assert len(list_names(spark, work_dir(spark, "articles"))) >= 1
+
+
+def test_mine_relationships_laws(spark, sf001):
+    import regex
+
+    from litmine.operators import articles as A
+    from litmine.plans.relationships import mine_relationships
+    from litmine.session import work_dir
+    files_path = tables.table_path(sf001, "article_files")
+    desc_path = tables.table_path(sf001, "descriptors")
+    workdir = work_dir(spark, "test_relationships")
+    got = mine_relationships(spark, workdir, files_path, desc_path, fraction=0.3, seed=5)
+    rows = {(r["doc_id"], r["para_idx"]): r for r in got.collect()}
+    sampled = {r["doc_id"] for r in A.sample_articles(tables.article_files(spark, sf001), 0.3, 5)
+               .collect()}
+    base = {(r["doc_id"], r["para_idx"]) for r in mining.mine_triples(spark, sf001).collect()
+            if r["doc_id"] in sampled}
+    assert base <= set(rows)
+    assert {d for d, _ in rows} <= sampled
+    seeds = {(r["kind"], r["term"]) for r in mining.classify_descriptors(spark, sf001).collect()}
+    for r in rows.values():
+        for kind in ("chemical", "protein", "disease"):
+            assert (kind, r[kind]) in seeds or regex.fullmatch(r"\p{Ll}+", r[kind])
+    again = {(r["doc_id"], r["para_idx"]) for r in
+             mine_relationships(spark, workdir, files_path, desc_path, fraction=0.3, seed=5).collect()}
+    assert again == set(rows)
