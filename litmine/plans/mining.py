@@ -458,6 +458,21 @@ def mentions_by_year(spark, folder):
             .groupBy("pub_year", "kind", "term").agg(F.count("*").alias("n_articles")))
 
 
+def mentions_by_journal_year(spark, folder):
+    """Mentions per journal, publication year and kind, to follow topic drift across journals.
+
+    n_mentions counts match rows, n_terms distinct matched terms and n_articles distinct
+    paths; a null year forms its own group.
+    """
+    corpus = _corpus(spark, folder)
+    m = corpus.matches(_vocab(spark, folder)).select("doc_id", "kind", "term")
+    years = _version_dates(corpus).select("doc_id", "pub_year")
+    return (m.join(years, "doc_id")
+            .groupBy(A.journal_of(F.col("doc_id")).alias("journal"), "pub_year", "kind")
+            .agg(F.count("*").alias("n_mentions"), F.count_distinct("term").alias("n_terms"),
+                 F.count_distinct("doc_id").alias("n_articles")))
+
+
 def calendar_date(year, month, day):
     """The date of three integer parts, or null when a part is null or impossible."""
     text = F.format_string("%04d-%02d-%02d", year, month, day)

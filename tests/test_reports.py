@@ -228,3 +228,19 @@ def test_expansion_hops(spark, ref):
                   for r in embedding.expand_vocabulary_hops(spark, folder).collect()),
                  key=lambda r: (r[0], r[2]))
     assert got == want
+
+
+def test_mentions_by_journal_year(spark, ref):
+    folder, corpus, vocab = ref
+    years = {p: _date(root)[0] for p, (ok, _, root) in corpus.parsed.items() if ok}
+    per = defaultdict(lambda: [0, set(), set()])
+    for p, i, j, k, kind, term, pos in brute.matches(corpus, vocab):
+        key = (brute.journal(p), years[p] if years[p] is not None else -1, kind)
+        per[key][0] += 1
+        per[key][1].add(term)
+        per[key][2].add(p)
+    want = sorted((*k, v[0], len(v[1]), len(v[2])) for k, v in per.items())
+    got = sorted((r["journal"], r["pub_year"] if r["pub_year"] is not None else -1, r["kind"],
+                  r["n_mentions"], r["n_terms"], r["n_articles"])
+                 for r in mining.mentions_by_journal_year(spark, folder).collect())
+    assert got == want
