@@ -240,7 +240,7 @@ def build_vocabulary(spark, folder):
     """Three ordered term lists; the vocabulary is also saved as one JSON object."""
     desc_path = tables.table_path(folder, "descriptors")
     key = stage_key("vocabulary", input_signature(spark, desc_path))
-    path = work_dir(spark, "vocabulary", key)
+    path = work_dir(spark, "vocabulary", key, "json")
     lists = V.build_vocabulary(_vocab(spark, folder))
     from litmine.sinks.vocabulary import read_vocabulary_json, write_vocabulary_json
     write_vocabulary_json(spark, lists, path)

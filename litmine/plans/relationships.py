@@ -17,7 +17,7 @@ from litmine.operators import vocabulary as V
 from litmine.plans.corpus import Corpus
 from litmine.plans.embedding import (EXPANSION_THRESHOLD, NEIGHBOUR_COUNT, W2V_SETTINGS,
                                      corpus_lines, fit_embeddings, model_vectors)
-from litmine.session import input_signature, is_complete, stage_key
+from litmine.session import input_signature, is_complete, publish, stage_key
 from litmine.sinks.stages import stored
 from litmine.sinks.vocabulary import write_vocabulary_json
 from litmine.sources.files import list_article_files, read_descriptors
@@ -44,7 +44,8 @@ def mine_relationships(spark: SparkSession, workdir: str, articles: str, descrip
     corpus = Corpus(sampled)
     lines = stored(spark, f"{workdir}/corpus-{sample_key}/lines", lambda: corpus_lines(corpus))
     if not is_complete(spark, f"{workdir}/corpus-{sample_key}/text"):
-        lines.write.mode("overwrite").text(f"{workdir}/corpus-{sample_key}/text")
+        publish(spark, lambda target: lines.write.mode("errorifexists").text(target),
+                f"{workdir}/corpus-{sample_key}/text")
 
     model_key = stage_key(sample_key, W2V_SETTINGS, seed)
     model = fit_embeddings(lines, f"{workdir}/word2vec-{model_key}", seed=seed)

@@ -107,7 +107,7 @@ def materialize(df: DataFrame, *name: str) -> DataFrame:
     import uuid
     spark = df.sparkSession
     path = work_dir(spark, "steps", *name, uuid.uuid4().hex)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -149,3 +149,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def publish(spark: SparkSession, write, path: str) -> None:
+    """Write a folder through a fresh temporary sibling, then rename it into place.
+
+    ``write(tmp_path)`` writes the content.  Readers never see a half-written
+    folder, nothing at ``path`` is ever overwritten, and if another writer
+    published first, only the temporary folder this call made is removed.
+    """
+    import uuid
+    jvm = spark.sparkContext._jvm
+    fs, final = _fs(spark, path)
+    tmp_path = f"{path.rstrip('/')}.tmp-{uuid.uuid4().hex}"
+    write(tmp_path)
+    tmp = jvm.org.apache.hadoop.fs.Path(tmp_path)
+    if fs.exists(final) or not fs.rename(tmp, final):
+        fs.delete(tmp, True)

@@ -1,9 +1,9 @@
 """Stored stages: write once, reuse on rerun.
 
 A stage lives in a folder named by a digest of its inputs and parameters, so
-a changed input never reuses an old result.  Spark's commit protocol writes
-``_SUCCESS`` last; a folder without it is an unfinished attempt and is
-rebuilt.  Reading the stored stage back also cuts the lineage, so a lost
+a changed input never reuses an old result.  A stage is written to a fresh
+temporary folder and renamed into place when complete, so a stage folder is
+always whole and is never overwritten.  Reading the stored stage back also cuts the lineage, so a lost
 executor never recomputes the chain before it.
 """
 
@@ -13,15 +13,19 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litmine.session import is_complete
+from litmine.session import is_complete, publish
 
 
 def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame],
            partition_by: list[str] | None = None) -> DataFrame:
     """Return the stage at ``path``, building and writing it first if unfinished."""
     if not is_complete(spark, path):
-        writer = build().write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df = build()
+
+        def write(target):
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(target)
+        publish(spark, write, path)
     return spark.read.parquet(path)
\ No newline at end of file

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from litmine.operators.vocabulary import KINDS, LIST_OF_KIND, vocabulary_object
-from litmine.session import is_complete
+from litmine.session import is_complete, publish
 
 VOCABULARY_JSON = T.StructType([
     T.StructField("chemicals", T.ArrayType(T.StringType())),
@@ -24,7 +24,8 @@ def write_vocabulary_json(spark: SparkSession, lists: DataFrame, path: str,
     """
     if reuse and is_complete(spark, path):
         return
-    vocabulary_object(lists).coalesce(1).write.mode("overwrite").json(path)
+    obj = vocabulary_object(lists).coalesce(1)
+    publish(spark, lambda target: obj.write.mode("errorifexists").json(target), path)
 
 
 def read_vocabulary_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
