@@ -27,6 +27,10 @@ from pyspark.sql import types as T
 from litmine.functions.vectors import as_matrix, cosine_matrix, local_top_k
 
 
+# Clusters that each query looks into, however many there are.
+PROBES = 8
+
+
 def _norm(v):
     return F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x))
 
@@ -37,7 +41,7 @@ def _unit(v):
 
 
 def approx_nearest(queries: DataFrame, candidates: DataFrame, k: int = 3,
-                   n_clusters: int | None = None, probe_fraction: float = 0.3,
+                   n_clusters: int | None = None, n_probe: int = PROBES,
                    seed: int = 7, iterations: int = 5) -> DataFrame:
     """Up to k near candidates per query word with exact cosines (self excluded).
 
@@ -46,7 +50,6 @@ def approx_nearest(queries: DataFrame, candidates: DataFrame, k: int = 3,
     spark = candidates.sparkSession
     n = candidates.count()
     c = n_clusters or max(1, int(round(math.sqrt(n))))
-    n_probe = max(1, int(math.ceil(probe_fraction * c)))
     unit = candidates.select("word", "vector", array_to_vector(_unit(F.col("vector"))).alias("u"))
     model = KMeans(k=c, seed=seed, maxIter=iterations, initMode="random", featuresCol="u",
                    predictionCol="cluster").fit(unit)

@@ -13,6 +13,8 @@ only the far smaller derived rows cross the network.
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -206,6 +208,11 @@ def scan_articles(files: DataFrame) -> DataFrame:
                     "modification_time", "length", "n_versions"))
 
 
+def manifest(files: DataFrame) -> DataFrame:
+    """``path, length`` of each path's latest version."""
+    return files.groupBy("path").agg(F.max_by("length", "modification_time").alias("length"))
+
+
 def sample_paths(paths: Column, fraction: float, seed: int) -> Column:
     """Keep-or-drop draw for a path: depends only on the seed and the path.
 
@@ -226,26 +233,25 @@ def sample_articles(files: DataFrame, fraction: float = 0.01, seed: int = 42) ->
             .distinct())
 
 
-CHAR_REF = r"&#[xX]?[0-9a-fA-F]+;"
+_CHAR_REF = re.compile(r"&#[xX]?[0-9a-fA-F]+;")
 
 
 def strip_char_refs(files: DataFrame) -> DataFrame:
     """Delete numeric character references from the raw text of current versions.
 
-    Content is decoded as UTF-8 with invalid sequences dropped; every
-    ``&#[xX]?hex+;`` is removed and counted.  Runs before parsing, so only the
-    current version's bytes are needed: the time filter is pushed ahead of
-    the decode.
+    Content is decoded as UTF-8 with invalid sequences dropped (a valid U+FFFD
+    stays); every ``&#[xX]?hex+;`` is removed and counted.  Files are cleaned
+    where they lie, and only the cleaned text meets the version filter.
     """
-    latest = latest_versions(files)
-    current = (files.select(F.col("path").alias("doc_id"), "modification_time", "content")
-               .join(latest, "doc_id")
-               .where(F.col("modification_time") == F.col("latest_time"))
-               .dropDuplicates(["doc_id"]))
-    # Decode leniently: replace invalid sequences with U+FFFD, then drop those.
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "�", "")
-    raw_text = F.when(F.col("content").isNull(), F.lit("")).otherwise(text)
-    return current.select(
-        "doc_id",
-        F.regexp_replace(raw_text, CHAR_REF, "").alias("cleaned"),
-        F.size(F.regexp_extract_all(raw_text, F.lit(CHAR_REF), 0)).cast("int").alias("n_removed"))
+    def clean(batches):
+        for batch in batches:
+            texts = [(c or b"").decode("utf-8", "ignore") for c in batch.column("content").to_pylist()]
+            cleaned = [_CHAR_REF.subn("", text) for text in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), batch.column("modification_time"),
+                 pa.array([c[0] for c in cleaned], pa.string()), pa.array([c[1] for c in cleaned], pa.int32())],
+                names=["doc_id", "modification_time", "cleaned", "n_removed"])
+
+    rows = spread(files.select("path", "modification_time", "content")).mapInArrow(
+        clean, "doc_id string, modification_time timestamp, cleaned string, n_removed int")
+    return keep_current(rows, latest_versions(files), ["doc_id"]).select("doc_id", "cleaned", "n_removed")

@@ -11,6 +11,8 @@ per partition.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -175,7 +177,7 @@ def expand_vocabulary(vocab: DataFrame, neighbours: DataFrame, threshold: float
 
 
 def expand_in_hops(seeds: DataFrame, graph: DataFrame, threshold: float = 0.15,
-                   max_hops: int = 1000, store=None) -> DataFrame:
+                   max_hops: int | None = None, store=None) -> DataFrame:
     """Repeated expansion as a breadth-first search over qualifying neighbour edges.
 
     ``seeds`` is ``(kind, term, term_pos)``; ``graph`` is ``(term, neighbour,
@@ -183,6 +185,8 @@ def expand_in_hops(seeds: DataFrame, graph: DataFrame, threshold: float = 0.15,
     cosine is at least ``threshold`` and the neighbour is made of lower-case
     letters.  The words a hop adds to a kind are those at distance ``hop``
     (at least 1) from the kind's seeds; seeds themselves are not excluded.
+    Seeds with a space have no neighbours.  The search ends with the first hop
+    that adds nothing, or after ``max_hops`` if given.
     Each added word carries a path key (seed position, then the ranks along
     the first path in walk order); ordering a hop by that key is the walk
     order, so positions are assigned once at the end, continuing after each
@@ -194,10 +198,11 @@ def expand_in_hops(seeds: DataFrame, graph: DataFrame, threshold: float = 0.15,
              .select(F.col("term").alias("word"), "neighbour", "rank"))
     if store is not None:
         edges = store(edges)
-    frontier = seeds.select("kind", F.col("term").alias("word"),
-                            F.array(F.col("term_pos").cast("int")).alias("key"))
+    frontier = (seeds.where(~F.col("term").contains(" "))
+                .select("kind", F.col("term").alias("word"),
+                        F.array(F.col("term_pos").cast("int")).alias("key")))
     layers, visited = [], None
-    for hop in range(1, max_hops + 1):
+    for hop in itertools.count(1) if max_hops is None else range(1, max_hops + 1):
         step = (frontier.join(edges, "word")
                 .select("kind", F.col("neighbour").alias("word"),
                         F.concat("key", F.array(F.col("rank").cast("int"))).alias("key"))

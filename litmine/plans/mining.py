@@ -45,7 +45,7 @@ def scan_articles(spark, folder):
     files = tables.article_files(spark, folder)
     key = stage_key("manifest", input_signature(spark, tables.table_path(folder, "article_files")))
     stored(spark, work_dir(spark, "manifest", key),
-           lambda: files.select("path", "length").dropDuplicates(["path", "length"]))
+           lambda: A.manifest(files))
     return A.scan_articles(files)
 
 
@@ -115,9 +115,8 @@ def _current_stats(corpus: Corpus) -> DataFrame:
 def corpus_counts(spark, folder):
     """Counts at each stage: directories, rows, files, readable, paragraphs,
     sentences, tokens."""
-    files = tables.article_files(spark, folder)
-    corpus = Corpus(files)
-    listing = files.select("path").agg(
+    corpus = _corpus(spark, folder)
+    listing = tables.article_files(spark, folder).select("path").agg(
         F.count_distinct(A.journal_of(F.col("path"))).alias("directories"),
         F.count("*").alias("rows"),
         F.count_distinct("path").alias("files"))
@@ -139,12 +138,17 @@ def duplicate_paragraphs(spark, folder):
     """Cleaned paragraph texts found in two or more articles."""
     from litmine.functions.text import clean_paragraph
     paras = _corpus(spark, folder).paragraphs()
-    cleaned = paras.select("doc_id", clean_paragraph(F.col("text")).alias("text")).where(
+    cleaned = paras.select("doc_id", "para_idx", clean_paragraph(F.col("text")).alias("text")).where(
         F.col("text") != "")
-    per_doc = cleaned.groupBy("text", "doc_id").agg(F.count("*").alias("n"))
-    return (per_doc.groupBy("text")
-            .agg(F.count("*").alias("n_docs"), F.sum("n").alias("n_paragraphs"))
-            .where(F.col("n_docs") >= 2))
+    # Only digests and places are grouped; the text is fetched for one place of each repeated one.
+    keyed = cleaned.select("doc_id", "para_idx", F.unhex(F.md5("text")).alias("text_key"))
+    per_doc = keyed.groupBy("text_key", "doc_id").agg(F.count("*").alias("n"), F.min("para_idx").alias("para_idx"))
+    repeated = (per_doc.groupBy("text_key")
+                .agg(F.count("*").alias("n_docs"), F.sum("n").alias("n_paragraphs"),
+                     F.min(F.struct("doc_id", "para_idx")).alias("place"))
+                .where(F.col("n_docs") >= 2)
+                .select("place.*", "n_docs", "n_paragraphs"))
+    return cleaned.join(repeated, ["doc_id", "para_idx"]).select("text", "n_docs", "n_paragraphs")
 
 
 def article_text_stats(spark, folder):

@@ -16,7 +16,7 @@ from litmine.operators import embeddings as E
 from litmine.operators import vocabulary as V
 from litmine.plans.corpus import Corpus
 from litmine.plans.embedding import (EXPANSION_THRESHOLD, NEIGHBOUR_COUNT, W2V_SETTINGS,
-                                     corpus_lines, fit_embeddings, model_vectors)
+                                     corpus_lines, fit_embeddings, model_vectors, text_lines)
 from litmine.session import input_signature, is_complete, publish, stage_key
 from litmine.sinks.stages import stored
 from litmine.sinks.vocabulary import write_vocabulary_json
@@ -36,15 +36,14 @@ def mine_relationships(spark: SparkSession, workdir: str, articles: str, descrip
     d_sig = input_signature(spark, descriptors)
 
     manifest_path = f"{workdir}/manifest-{stage_key(a_sig)}"
-    stored(spark, manifest_path, lambda: files.select("path", "length")
-           .dropDuplicates(["path", "length"]))
+    stored(spark, manifest_path, lambda: A.manifest(files))
 
     sample_key = stage_key(a_sig, fraction, seed)
     sampled = files.where(A.sample_paths(F.col("path"), fraction, seed))
-    corpus = Corpus(sampled)
+    corpus = Corpus.stored(spark, sampled, f"{workdir}/corpus-{sample_key}/articles")
     lines = stored(spark, f"{workdir}/corpus-{sample_key}/lines", lambda: corpus_lines(corpus))
     if not is_complete(spark, f"{workdir}/corpus-{sample_key}/text"):
-        publish(spark, lambda target: lines.write.mode("errorifexists").text(target),
+        publish(spark, lambda target: text_lines(lines).write.mode("errorifexists").text(target),
                 f"{workdir}/corpus-{sample_key}/text")
 
     model_key = stage_key(sample_key, W2V_SETTINGS, seed)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import importlib.resources
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +36,28 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "litmine", *parts])
 
 
-# Version of the stored-stage formats; raise it whenever what a stage holds changes,
-# so stages written by an older build are never reused.
-STAGE_FORMAT = 3
+@functools.cache
+def _code_digest() -> str:
+    """Digest of this library's source, so that stages of another build are never reused.
+
+    Nothing under ``llm`` writes keyed stages, so it does not count.
+    """
+    digest = hashlib.sha256()
+
+    def read(folder, name):
+        for entry in sorted(folder.iterdir(), key=lambda x: x.name):
+            if entry.is_dir() and entry.name not in ("llm", "__pycache__"):
+                read(entry, f"{name}/{entry.name}")
+            elif entry.name.endswith(".py"):
+                digest.update(f"{name}/{entry.name}\n".encode() + entry.read_bytes())
+
+    read(importlib.resources.files("litmine"), "")
+    return digest.hexdigest()
 
 
 def stage_key(*inputs) -> str:
-    """Short stable digest of a stage's inputs, parameters and the stage format."""
-    text = json.dumps([STAGE_FORMAT, *inputs], sort_keys=True, default=str)
+    """Short stable digest of a stage's inputs and parameters, and of the code that made it."""
+    text = json.dumps([_code_digest(), *inputs], sort_keys=True, default=str)
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
