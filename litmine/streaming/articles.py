@@ -56,12 +56,16 @@ def _version_rows(admitted: DataFrame) -> DataFrame:
                            F.col("error").isNull().alias("readable"))
 
 
-def current_rows(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Rows of ``name`` belonging to each path's newest admitted version."""
-    versions = read_log(spark, base + "/versions")
-    rows = read_log(spark, base + "/" + name)
-    if versions is None or rows is None:
-        return None
+VERSION = "doc_id string, modification_time timestamp"
+
+
+def current_rows(spark: SparkSession, base: str, name: str, columns: str) -> DataFrame:
+    """Rows of ``name`` belonging to each path's newest admitted version.
+
+    ``columns`` declares what the rows hold beside their version.
+    """
+    versions = read_log(spark, base + "/versions", VERSION)
+    rows = read_log(spark, base + "/" + name, f"{VERSION}, {columns}")
     latest = versions.groupBy("doc_id").agg(F.max("modification_time").alias("latest_time"))
     return (rows.join(latest, "doc_id")
             .where(F.col("modification_time") == F.col("latest_time"))
@@ -110,8 +114,8 @@ def stream_paragraphs(spark: SparkSession, source: str, base: str,
 
 
 def current_paragraphs(spark: SparkSession, base: str) -> DataFrame:
-    rows = current_rows(spark, base, "paragraphs")
-    return rows.select("doc_id", "para_idx", "text") if rows is not None else None
+    rows = current_rows(spark, base, "paragraphs", "para_idx int, text string")
+    return rows.select("doc_id", "para_idx", "text")
 
 
 def stream_triples(spark: SparkSession, source: str, vocab: DataFrame, base: str,
@@ -128,9 +132,9 @@ def stream_triples(spark: SparkSession, source: str, vocab: DataFrame, base: str
 
 
 def current_triples(spark: SparkSession, base: str) -> DataFrame:
-    rows = current_rows(spark, base, "triples")
-    return (rows.select("doc_id", "para_idx", "chemical", "protein", "disease")
-            if rows is not None else None)
+    rows = current_rows(spark, base, "triples",
+                        "para_idx int, chemical string, protein string, disease string")
+    return rows.select("doc_id", "para_idx", "chemical", "protein", "disease")
 
 
 # ---------------------------------------------------------------- per-version counts
@@ -172,7 +176,7 @@ def stream_daily_mentions(spark: SparkSession, source: str, vocab: DataFrame, ba
 
 
 def daily_mentions(spark: SparkSession, base: str) -> DataFrame:
-    counts = read_log(spark, base + "/counts")
+    counts = read_log(spark, base + "/counts", "day date, kind string, n_mentions long, n_files long")
     return (counts.groupBy("day", "kind")
             .agg(F.sum("n_mentions").cast("long").alias("n_mentions"),
                  F.sum("n_files").cast("long").alias("n_files")))
@@ -189,7 +193,7 @@ def stream_journal_counts(spark: SparkSession, source: str, base: str,
 
 
 def journal_counts(spark: SparkSession, base: str) -> DataFrame:
-    versions = read_log(spark, base + "/versions")
+    versions = read_log(spark, base + "/versions", f"{VERSION}, readable boolean")
     per_path = versions.groupBy("doc_id").agg(
         F.count("*").alias("n_versions"),
         F.max(F.struct("modification_time", "readable")).alias("latest"))

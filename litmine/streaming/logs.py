@@ -52,14 +52,18 @@ def read_lookup(spark: SparkSession, table: str, keys: DataFrame, key: str, befo
 
 
 def read_log(spark: SparkSession, table: str, schema=None, before: int | None = None):
-    """Rows of all batches (or of batches before ``before``); None when empty."""
+    """Rows of all batches (or of batches before ``before``).
+
+    A log without rows gives an empty frame of ``schema``, or None without one.
+    """
+    nothing = None if schema is None else spark.createDataFrame([], schema)
     if not path_exists(spark, table):
-        return None
+        return nothing
     try:
         df = spark.read.parquet(table)
     except Exception as exc:  # no batch folder written yet
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-            return None
+            return nothing
         raise
     if before is not None:
         df = df.where(F.col("batch_id") < before)

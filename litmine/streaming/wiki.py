@@ -36,7 +36,8 @@ def stream_latest_wiki(spark: SparkSession, source: str, base: str,
 
 
 def current_pages(spark: SparkSession, base: str) -> DataFrame:
-    pages = read_log(spark, base + "/pages")
+    pages = read_log(spark, base + "/pages",
+                     "page_id long, title string, rev_id long, timestamp timestamp, text string")
     best = pages.groupBy("page_id").agg(
         F.max(F.struct("timestamp", "rev_id", "title", "text")).alias("b"))
     return best.select("page_id", F.col("b.title").alias("title"), F.col("b.rev_id").alias("rev_id"),

@@ -3,7 +3,9 @@
 import datetime
 
 from litmine.operators import articles as A
-from litmine.plans import incremental
+from litmine.plans import incremental, streams
+from litmine.sources import schemas
+from litmine.streaming import articles as S
 
 DAY = datetime.timedelta(days=1)
 START = datetime.datetime(2015, 12, 30)
@@ -43,3 +45,14 @@ def test_empty_listing_gives_an_empty_corpus(spark, tmp_path):
     _write(spark, tmp_path, [])
     assert incremental.incremental_corpus(spark, str(tmp_path)).collect() == []
     assert A.scan_articles(spark.read.parquet(f"{tmp_path}/article_files.parquet")).count() == 0
+
+
+def test_streams_of_an_empty_table(spark, tmp_path):
+    _write(spark, tmp_path, [])
+    spark.createDataFrame([], schemas.WIKI_DUMP).write.parquet(f"{tmp_path}/wiki_dump.parquet")
+    for job in (streams.stream_paragraphs, streams.stream_journal_counts, streams.stream_latest_wiki):
+        found = job(spark, str(tmp_path))
+        assert found.columns and found.collect() == []
+    base = str(tmp_path / "none")
+    for current in (S.current_triples, S.daily_mentions):
+        assert current(spark, base).collect() == []
