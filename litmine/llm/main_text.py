@@ -2,8 +2,10 @@
 
 Each element of a page gets the density of its characters per tag, lowered where much of
 the text is links. Article elements hold many dense children, so the element whose
-children's densities sum highest holds the article. A threshold, the lowest density on the
-path from the body to that element, keeps thin elements out.
+children's densities sum highest is the article or a section of it. The lowest density on
+the path from the body to that element is the threshold for every other subtree beside the
+path. What is found this way is widened to the running text that it is part of, so that
+short paragraphs and headings stay with their article.
 (Sun, Song and Liao, "DOM based content extraction via text density", 2011.)
 """
 
@@ -34,6 +36,9 @@ FURNITURE = re.compile(
     r"popup|modal|newsletter|subscribe|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|footer|"
     r"comments?|commentlist|respond|replies|disqus|share|sharing|social|related|recommended|widget|"
     r"login|search|contentinfo|complementary|masthead)(?:$|[\s_-])", re.I)
+#: Parts of a running text. What stands beside one of them belongs to the same text.
+PARTS = frozenset("p h1 h2 h3 h4 h5 h6 br hr ul ol li dl dt dd blockquote pre figure figcaption details "
+                  "table caption thead tbody tfoot tr section".split())
 #: A new one of these ends an open one of the second column.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
           "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -129,19 +134,48 @@ def measure(elements: list[Element]) -> None:
         e.total = sum(p.density for p in e.parts if isinstance(p, Element) and not p.outside)
 
 
-def densest(elements: list[Element]) -> list[Element]:
-    """The article: the subtree with the highest sum, without parts below the path's threshold."""
-    blocks = [e for e in elements if e.name not in INLINE]
-    best = max(blocks, key=lambda e: e.total)  # the outermost of equals
+def inner(element: Element) -> list[Element]:
+    """The blocks right inside an element that may hold text."""
+    return [p for p in element.parts if isinstance(p, Element) and not p.outside and p.name not in INLINE]
+
+
+def article(elements: list[Element]) -> list[Element]:
+    """The subtrees that make up the article, in page order."""
     above = {id(p): e for e in elements for p in e.parts if isinstance(p, Element)}
-    path = [best]
-    while id(path[-1]) in above:
-        path.append(above[id(path[-1])])
+
+    def upwards(element: Element) -> list[Element]:
+        way = [element]
+        while id(way[-1]) in above:
+            way.append(above[id(way[-1])])
+        return way
+
+    best = max((e for e in elements if e.name not in INLINE), key=lambda e: e.total)  # the outermost of equals
+    path = upwards(best)
+    on_path = set(map(id, path))
     threshold = min(e.density for e in path)
-    # Text that runs on beside the dense children belongs to the article as well.
-    while best.name in ("p", "h1", "h2", "h3", "br", "li") and id(best) in above:
-        best = above[id(best)]
-    return [best] if best.chars and best.density >= threshold else []
+    beside = [[c for c in inner(e) if id(c) not in on_path and c.density >= threshold and c.density > 0]
+              for e in path]
+    # Sections in plain containers: the lowest container that several share holds their headings too.
+    shared = next((e for e, dense in zip(path[1:-1], beside[1:], strict=False) if dense), best)
+    ways = [upwards(e) for e in [best, shared, *(c for dense in beside[1:] for c in dense)]]
+    within = {id(e) for way in ways for e in way}
+    tops = set()
+    for way in ways:
+        top = next((i for i, e in enumerate(way) if e.name not in PARTS), len(way) - 1)
+        for name in ("main", "article"):  # such an element is whole by definition
+            top = max((i for i, e in enumerate(way) if e.name == name), default=top)
+        tops.add(id(way[top]))
+        for e in way[1:top + 1] if way[top].name != "article" else ():
+            for c in inner(e):  # link lists between the article's parts
+                c.outside = id(c) not in within and c.links > 1 and 2 * c.link_chars > c.chars
+    found, stack = [], [elements[0]]
+    while stack:
+        e = stack.pop()
+        if id(e) in tops:
+            found.append(e)
+        else:
+            stack.extend(p for p in reversed(e.parts) if isinstance(p, Element) and not p.outside)
+    return found
 
 
 def text_of(element: Element) -> str:
@@ -165,7 +199,7 @@ def extract(page: str | None) -> str:
         return ""
     elements = in_order(parse(page))
     measure(elements)
-    return " ".join(filter(None, map(text_of, densest(elements))))
+    return " ".join(filter(None, map(text_of, article(elements))))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

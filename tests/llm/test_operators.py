@@ -139,6 +139,32 @@ def test_main_text_of_a_page_with_furniture(spark):
     assert found == {1: "Title A long first paragraph & more. The second one.", 2: "", None: ""}
 
 
+def paragraphs(seed: int, n: int, size: int = 50) -> list[str]:
+    return [" ".join(prose(seed + i, size)) + "." for i in range(n)]
+
+
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+@pytest.mark.parametrize("part", ["section", "div"])
+def test_main_text_holds_every_section(around, part):
+    # Made-up pages.
+    first, second, short = paragraphs(10, 4), paragraphs(20, 5), paragraphs(30, 1, 8)
+    links = "<div><a href=1>Some other page</a> <a href=2>And one more page</a></div>"
+    page = f"<body>{links}<{around}>" + "".join(
+        f"<h2>Part {i}</h2><{part}>" + "".join(f"<p>{t}</p>" for t in texts) + f"</{part}>"
+        for i, texts in enumerate([first, second, short])) + f"</{around}>{links}</body>"
+    wanted = " ".join(["Part 0", *first, "Part 1", *second, "Part 2", *short])
+    assert main_text.extract(page) == wanted
+
+
+@pytest.mark.parametrize("around,item", [("ul", "li"), ("blockquote", "p"), ("ol", "li")])
+def test_main_text_keeps_paragraphs_beside_a_long_list(around, item):
+    # A made-up page.
+    before, items, after = paragraphs(40, 2), paragraphs(50, 20), paragraphs(80, 1, 10)
+    page = ("<body><div>" + "".join(f"<p>{t}</p>" for t in before) + f"<{around}>"
+            + "".join(f"<{item}>{t}</{item}>" for t in items) + f"</{around}><p>{after[0]}</p></div></body>")
+    assert main_text.extract(page) == " ".join(before + items + after)
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, "Released under the MIT\nLicense. MIT license!"), (2, "Licensed under CC BY-NC 4.0."), (3, None)]
     found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
