@@ -30,7 +30,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements that are never part of an article's text.
 OUTSIDE = frozenset("head nav footer aside form button select dialog menu svg canvas object audio "
                     "video".split()) | RAW
-#: Words in a class, id or role that name page furniture.
+#: Words in a class, id or role that name page furniture, unless the article is inside.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|"
     r"popup|modal|newsletter|subscribe|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|footer|"
@@ -53,10 +53,10 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 class Element:
     """One DOM node: its parts in order (texts and elements) and its counts."""
 
-    __slots__ = ("name", "parts", "outside", "chars", "link_chars", "tags", "links", "density", "total")
+    __slots__ = ("name", "parts", "outside", "named_so", "prose", "holds", "chars", "link_chars", "tags", "links", "density", "total")
 
-    def __init__(self, name: str, outside: bool = False):
-        self.name, self.parts, self.outside = name, [], outside
+    def __init__(self, name: str, outside: bool = False, named_so: bool = False):
+        self.name, self.parts, self.outside, self.named_so = name, [], outside, named_so
 
 
 def parse(page: str) -> Element:
@@ -93,8 +93,9 @@ def parse(page: str) -> Element:
                 break
         named = " ".join(a or b or c for a, b, c in NAMED.findall(tag[3])) if tag[3] else ""
         article_header = name == "header" and all(e.name not in ("article", "main") for e in open_elements)
+        furniture = bool(named and FURNITURE.search(named))
         element = Element(name, name in OUTSIDE or article_header
-                          or name not in ("article", "main") and bool(named and FURNITURE.search(named)))
+                          or furniture and name not in ("article", "main"), furniture)
         open_elements[-1].parts.append(element)
         if name in VOID:
             continue
@@ -106,6 +107,38 @@ def parse(page: str) -> Element:
     return root
 
 
+def let_in_wrappers(root: Element) -> None:
+    """Undo the exclusion of elements around the article, such as a form or ``class="has-sidebar"``.
+
+    An element around an article or main element, or around most of the text outside links,
+    is no furniture. Its children are judged by themselves.
+    """
+    found = [root]
+    for e in found:
+        found.extend(p for p in e.parts if isinstance(p, Element))
+    if not any(e.outside and e.parts for e in found):
+        return
+    for e in reversed(found):
+        e.prose = 0 if e.name == "a" else sum(
+            p.prose if isinstance(p, Element) else len(p.strip()) for p in e.parts)
+    hearts: list[Element] = []
+    for name in ("article", "main"):
+        # Comments and teasers can be articles too: they are named so, or short beside the real ones.
+        named = [e for e in found if e.name == name and not e.named_so]
+        largest = max((e.prose for e in named), default=0)
+        if not hearts and largest and 10 * sum(e.prose for e in named) >= root.prose:
+            hearts = [e for e in named if 2 * e.prose >= largest]
+    around = set(map(id, hearts))
+    for e in reversed(found):
+        e.holds = id(e) in around or any(isinstance(p, Element) and p.holds for p in e.parts)
+        e.outside = e.outside and not e.holds
+    for heart in hearts or [root]:
+        most: Element | None = heart
+        while most is not None:
+            most.outside = False
+            most = next((p for p in most.parts if isinstance(p, Element) and 2 * p.prose > heart.prose), None)
+
+
 def in_order(root: Element) -> list[Element]:
     """The elements that may hold text, parents before children."""
     found = [root]
@@ -197,7 +230,9 @@ def extract(page: str | None) -> str:
     """Main text of one page; empty for null, empty and text-free pages."""
     if not page:
         return ""
-    elements = in_order(parse(page))
+    root = parse(page)
+    let_in_wrappers(root)
+    elements = in_order(root)
     measure(elements)
     return " ".join(filter(None, map(text_of, article(elements))))
 

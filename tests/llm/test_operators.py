@@ -165,6 +165,27 @@ def test_main_text_keeps_paragraphs_beside_a_long_list(around, item):
     assert main_text.extract(page) == " ".join(before + items + after)
 
 
+@pytest.mark.parametrize("start,end", [
+    ("<div class='site has-sidebar'>", "</div>"), ("<div class='post no-comments'>", "</div>"), ("<form>", "</form>"),
+    ("<div class='site has-sidebar'><article>", "</article></div>"),
+    ("<form><main><div class='no-share'>", "</div></main></form>")])
+def test_main_text_inside_wrappers_named_like_furniture(start, end):
+    # Made-up pages.
+    texts = paragraphs(90, 5)
+    article = "".join(f"<p>{t}</p>" for t in texts)
+    aside = "<div class='sidebar'><p>Some words at the side.</p></div>"
+    comments = "<div class='comments'>" + "<article class='comment'><p>I agree with all of it.</p></article>" * 3 + "</div>"
+    assert main_text.extract(f"<body>{start}{aside}{article}{end}{comments}</body>") == " ".join(texts)
+
+
+def test_main_text_leaves_out_comments_longer_than_the_article():
+    # A made-up page.
+    texts, comments = paragraphs(100, 3), paragraphs(110, 12)
+    page = ("<body><article>" + "".join(f"<p>{t}</p>" for t in texts) + "</article><div class='comments'>"
+            + "".join(f"<p>{t}</p>" for t in comments) + "</div></body>")
+    assert main_text.extract(page) == " ".join(texts)
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, "Released under the MIT\nLicense. MIT license!"), (2, "Licensed under CC BY-NC 4.0."), (3, None)]
     found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
