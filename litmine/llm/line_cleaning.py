@@ -25,8 +25,12 @@ SYMBOLS = r"[#*$%&|<>]"
 HAS_WORD = r"[^\x20\x09-\x0D]"
 #: Prose closes at least one sentence: a mark, maybe quotes or brackets, then a gap or the end.
 SENTENCE_END = r"[.!?:;…。！？؟।][\"'”’»)\]]*(?:[\x20\x09-\x0D]|$)"
-#: Short items between menu or bread-crumb separators.
-NAVIGATION = r"[|»›•·][^|»›•·]{1,60}[|»›•·]"
+#: Menu or bread-crumb separators, with a gap or the line's end on both sides.
+SEPARATOR = r"(?<![^\s\u00A0\u202F])[|»›•·]+(?![^\s\u00A0\u202F])"
+#: Paired guillemets quote speech and separate nothing, whichever way they point.
+QUOTED = r"[«‹]([^«»‹›]*)[»›]|[»›]([^«»‹›]*)[«‹]"
+#: The most characters of a menu item.
+ITEM_CHARS = 60
 #: Notices and links that sites repeat on every page.
 BOILERPLATE = (r"(?i)\b(all rights reserved|cookie policy|accept (all )?cookies|privacy policy|"
                r"terms of (use|service)|enable javascript|sign in to|log in to|back to top|"
@@ -79,10 +83,26 @@ def text_measures(text: Column) -> Column:
         _repeated_words(words).alias("n_repeat_words")))
 
 
+def _is_navigation(line: Column) -> Column:
+    """True where two separators or more split most of the line into short items."""
+    def mostly_short(items: Column) -> Column:
+        def chars(found: Column) -> Column:
+            return F.aggregate(found, F.lit(0), lambda n, item: n + F.length(item))
+
+        short = F.filter(items, lambda item: F.length(item) <= ITEM_CHARS)
+        return (F.size(items) > 2) & (2 * chars(short) > chars(items))
+
+    def items_of(unquoted: Column) -> Column:
+        return F.transform(F.split(unquoted, SEPARATOR), F.trim)
+
+    return line.rlike(f"(?s){SEPARATOR}.*{SEPARATOR}") & let(
+        items_of(F.regexp_replace(line, QUOTED, "$1$2")), mostly_short)
+
+
 def line_passes(line: Column) -> Column:
     """True for a line of prose: it closes a sentence, and is no menu, notice or noise."""
     prose = F.length(F.regexp_replace(line, NOISE, ""))
-    return (line.rlike(SENTENCE_END) & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE)
+    return (line.rlike(SENTENCE_END) & ~_is_navigation(line) & ~line.rlike(BOILERPLATE)
             & (prose >= (1 - MAX_NOISE_SHARE) * F.length(line)))
 
 

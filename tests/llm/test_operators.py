@@ -71,6 +71,17 @@ def test_cleaning_keeps_prose_and_drops_menus(spark):
     assert kept["text"] == text.split("\n")[0]
 
 
+def test_quoted_speech_and_dots_in_words_are_no_menu(spark):
+    # Made-up lines.
+    prose_lines = ["« Oui », dit-il. « Non », dit-elle.", "« Oui » dit-il « Non » dit-elle « Si » dit-il.",
+                   "»Ja«, sagte er. »Nein«, sagte sie.", "La col·lecció és al col·legi.",
+                   "The chance P(A | B) is not P(B | A), and " + "many people who should know better " * 4 + "mix them up."]
+    menus = ["Home | News | About us.", "Home » News » What is new?", "• Home • News • More...", "Home\u00a0|\u00a0News\u00a0|\u00a0Help!"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(prose_lines + menus)], "doc_id long, text string")
+    found = {r["doc_id"]: r["clean_text"] for r in line_cleaning.judge_lines(frame).collect()}
+    assert [found[i] for i in range(len(found))] == prose_lines + [""] * len(menus)
+
+
 def test_near_copies_match_all_pairs(docs):
     rows = near_copies.group_near_copies(docs).collect()
     found = {r["doc_id"]: r["component_id"] for r in rows}
