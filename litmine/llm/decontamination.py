@@ -4,7 +4,8 @@ The benchmark is the index and the corpus is the stream of queries. Items stand
 inverted index with BM25 weights. Every passage of every document is searched in it by
 block-max WAND: posting lists carry the highest weight of the list and of each block, so
 that a passage skips all items that cannot reach the threshold. Items found this way are
-verified: the passage must hold most of the question and most of the answer, in order.
+verified: the passage must hold most of the item in order, and where answers stand apart
+from the questions, most of each.
 
 A weight is divided by its item's own score, so that 1 means that all of the item's words
 are there, whatever its length.
@@ -27,7 +28,7 @@ from litmine.llm.words import words_of
 
 #: Share of an item's own BM25 score that a passage must reach.
 SCORE = 0.75
-#: Share of the word runs of the question, and of the answer, that a passage must hold.
+#: Share of the word runs of the question, and of a separate answer, that a passage must hold.
 OVERLAP = 0.6
 #: Length of the compared word runs.
 RUN = 3
@@ -39,12 +40,6 @@ BOUNDS = 64
 ITEMS_PER_INDEX = 50_000
 
 
-def split_answer(text: str) -> tuple[str, str]:
-    """Question and answer of an item that has both in one text: its last sentence answers."""
-    ends = [i for i, c in enumerate(text.rstrip()[:-1]) if c in ".!?\n"]
-    return (text[:ends[-1] + 1], text[ends[-1] + 1:]) if ends else (text, "")
-
-
 def runs(words: list[bytes]) -> set[tuple[bytes, ...]]:
     """Runs of ``RUN`` words; a shorter list is one run."""
     return {tuple(words[i:i + RUN]) for i in range(max(len(words) - RUN + 1, 1))} if words else set()
@@ -163,8 +158,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
                          answer_col: str | None = None) -> DataFrame:
     """``id, item, question_overlap, answer_overlap``: one row per document row and item it holds.
 
-    Without ``answer_col``, an item's last sentence is its answer. Items without a word, and
-    documents without one, match nothing. Repeated rows match alike; other columns are ignored.
+    Without ``answer_col``, ``question_overlap`` is that of the whole item and ``answer_overlap``
+    is 1. Items without a word, and documents without one, match nothing. Repeated rows match
+    alike; other columns are ignored.
     """
     kept = items.where(F.col(question_col).isNotNull()).select(
         F.col(item_col).alias("item"), F.col(question_col).alias("question"),
@@ -176,8 +172,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     found = None
     for part in range(n_parts):
         block = kept.where(F.pmod(F.xxhash64("item", "question"), F.lit(n_parts)) == part).collect()
-        index = BenchmarkIndex([(r["item"], *((r["question"], r["answer"] or "") if answer_col
-                                              else split_answer(r["question"]))) for r in block])
+        index = BenchmarkIndex([(r["item"], r["question"], r["answer"] or "") for r in block])
         hits = _search_all(rows, index, f"id {id_type}, item {item_type}, question_overlap double, answer_overlap double")
         found = hits if found is None else found.unionByName(hits)
     return found.withColumnsRenamed({"id": id_col, "item": item_col})

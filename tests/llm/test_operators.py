@@ -216,6 +216,23 @@ def test_wand_finds_what_full_scoring_finds():
         assert set(index.search(terms, 0.5)) == set(np.flatnonzero(scores >= 0.5 - 1e-12).tolist())
 
 
+def test_edited_benchmark_items_are_found(spark):
+    # Made-up items with a short last sentence, and texts that hold them with that sentence changed or left out.
+    questions = [" ".join(prose(200 + i, 30)) + "." for i in range(20)]
+    items = spark.createDataFrame([(i, f"{q} Forty two apples.", q, "Forty two apples.") for i, q in enumerate(questions)],
+                                  "item_id long, text string, question string, answer string")
+    around = " ".join(prose(300, 80))
+    docs = spark.createDataFrame([(0, f"{around} {questions[3]} Forty three apples. {around}"),
+                                  (1, f"{around} {questions[4]} {around}"), (2, around),
+                                  (3, f"{questions[5]} Forty two apples.")], "doc_id long, text string")
+
+    def found(**columns):
+        return {(r["doc_id"], r["item_id"]) for r in decontamination.find_benchmark_items(docs, items, **columns).collect()}
+
+    assert found() == {(0, 3), (1, 4), (3, 5)}
+    assert found(question_col="question", answer_col="answer") == {(3, 5)}
+
+
 def test_languages_of_held_out_texts(spark):
     english = "the quick brown fox jumps over the lazy dog and then runs through the woods with the others".split()
     german = "der schnelle braune Fuchs springt über den faulen Hund und läuft dann durch die Wälder mit den anderen".split()
