@@ -33,7 +33,7 @@ PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 ASCII_PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that byte-level vocabularies write for each byte."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
@@ -83,7 +83,7 @@ def pretoken_encoder(definition: str) -> Callable[[str], list]:
     tokenizer, and tiktoken encodes a short string several times faster.
     """
     tokenizer, model = load_tokenizer(definition), json.loads(definition)["model"]
-    special, letters = set(tokenizer.get_added_tokens_decoder()), _byte_letters()
+    special, letters = set(tokenizer.get_added_tokens_decoder()), byte_letters()
     pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
     made = [model["vocab"][a + b] for a, b in pairs]
     if made != sorted(set(made)):
@@ -98,7 +98,7 @@ def pretoken_encoder(definition: str) -> Callable[[str], list]:
 def frequent_pretokens(definition: str) -> dict[str, int]:
     """Length 1 for each vocabulary entry that is one whole pre-token and encodes to itself."""
     import regex
-    tokenizer, letters, whole = load_tokenizer(definition), _byte_letters(), regex.compile(PRETOKEN)
+    tokenizer, letters, whole = load_tokenizer(definition), byte_letters(), regex.compile(PRETOKEN)
     special = set(tokenizer.get_added_tokens_decoder())
     found = {}
     for entry, number in tokenizer.get_vocab(with_added_tokens=True).items():
