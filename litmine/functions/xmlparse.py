@@ -33,6 +33,10 @@ _LITERAL = re.compile(rb"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", re.DOTALL)
 _FIELDS = ("journal-title", "article-title")
 _DATE_PARTS = ("year", "month", "day")
 
+# Elements that tell which part of an article a paragraph belongs to.
+SECTIONS = ("abstract", "caption", "body")
+NO_SECTION = "other"
+
 
 class _Undefined(Exception):
     pass
@@ -65,10 +69,11 @@ def parse_article(content: bytes | None) -> dict:
 
     Returns a dict with ``error`` (None when readable), ``paragraphs`` (string
     value of every ``p`` element in start-tag order; nested paragraphs appear
-    alone and inside their parent), ``pmcid``, ``journal_title``, ``title``,
+    alone and inside their parent), ``sections`` (for each paragraph, the name
+    of the nearest element of ``SECTIONS`` around it), ``pmcid``, ``journal_title``, ``title``,
     ``pub_year``, ``pub_month`` and ``pub_day``.
     """
-    out = {"error": None, "paragraphs": None, "pmcid": None, "journal_title": None,
+    out = {"error": None, "paragraphs": None, "sections": None, "pmcid": None, "journal_title": None,
            "title": None, "pub_year": None, "pub_month": None, "pub_day": None}
     if not content:
         out["error"] = "empty file"
@@ -76,6 +81,8 @@ def parse_article(content: bytes | None) -> dict:
 
     paragraphs: list[list[str]] = []
     open_paras: list[list[str]] = []
+    sections: list[str] = []
+    open_sections = [NO_SECTION]
     # Open captures: [name, buffer]; text goes to every open capture.
     captures: list[list] = []
     seen: dict[str, str] = {}
@@ -91,6 +98,9 @@ def parse_article(content: bytes | None) -> dict:
             buf: list[str] = []
             paragraphs.append(buf)
             open_paras.append(buf)
+            sections.append(open_sections[-1])
+        elif name in SECTIONS:
+            open_sections.append(name)
         elif name in _FIELDS and name not in seen:
             seen[name] = None
             captures.append([name, [], state["depth"]])
@@ -108,6 +118,8 @@ def parse_article(content: bytes | None) -> dict:
     def end(name):
         if name == "p":
             open_paras.pop()
+        elif name in SECTIONS:
+            open_sections.pop()
         if captures and captures[-1][2] == state["depth"]:
             cname, buf, _ = captures.pop()
             text = "".join(buf)
@@ -154,6 +166,7 @@ def parse_article(content: bytes | None) -> dict:
         return out
 
     out["paragraphs"] = ["".join(buf) for buf in paragraphs]
+    out["sections"] = sections
     out["pmcid"] = _as_number(seen.get("pmcid"), 64)
     for key, name in (("journal_title", "journal-title"), ("title", "article-title")):
         text = seen.get(name)

@@ -27,6 +27,7 @@ PARSED_SCHEMA = T.StructType([
     T.StructField("modification_time", T.TimestampType()),
     T.StructField("error", T.StringType()),
     T.StructField("paragraphs", T.ArrayType(T.StringType())),
+    T.StructField("sections", T.ArrayType(T.StringType())),
     T.StructField("pmcid", T.LongType()),
     T.StructField("journal_title", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -36,7 +37,8 @@ PARSED_SCHEMA = T.StructType([
 ])
 
 _ARROW_FIELDS = [
-    ("error", pa.string()), ("paragraphs", pa.list_(pa.string())), ("pmcid", pa.int64()),
+    ("error", pa.string()), ("paragraphs", pa.list_(pa.string())),
+    ("sections", pa.list_(pa.string())), ("pmcid", pa.int64()),
     ("journal_title", pa.string()), ("title", pa.string()), ("pub_year", pa.int32()),
     ("pub_month", pa.int32()), ("pub_day", pa.int32()),
 ]

@@ -40,7 +40,7 @@ def match_terms(tokens: DataFrame, vocab: DataFrame, ignore_case: bool = False)
 
 
 def match_phrases(sentences: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Terms as runs of consecutive tokens of one sentence.
+    """Terms as runs of consecutive tokens of one sentence (``sentence``, or its ``tokens`` as a list).
 
     Each term is split by the token pattern; it matches where its token list
     equals the sentence's tokens from ``tok_idx`` on.  Candidates come from a
@@ -53,9 +53,10 @@ def match_phrases(sentences: DataFrame, vocab: DataFrame) -> DataFrame:
              .select("*", F.col("term_tokens")[0].alias("first_token"),
                      F.size("term_tokens").cast("int").alias("n_tokens")))
     terms, _ = small_side(terms)
-    keep = [c for c in sentences.columns if c != "sentence"]
-    toks = sentences.select(*keep, tokens_of(F.col("sentence")).alias("tokens"))
-    starts = toks.select(*keep, "tokens", F.posexplode("tokens").alias("tok_idx", "token"))
+    if "tokens" not in sentences.columns:
+        sentences = sentences.withColumn("tokens", tokens_of(F.col("sentence"))).drop("sentence")
+    keep = [c for c in sentences.columns if c != "tokens"]
+    starts = sentences.select(*keep, "tokens", F.posexplode("tokens").alias("tok_idx", "token"))
     cand = starts.join(terms, F.col("token") == F.col("first_token"))
     hit = cand.where((F.col("n_tokens") == 1)
                      | (F.slice("tokens", F.col("tok_idx") + 1, F.col("n_tokens"))

@@ -86,6 +86,13 @@ def saved_vocabulary(vocab_files: DataFrame) -> DataFrame:
     return scan_vocabulary(newest_vocab_file(vocab_files)).select("kind", "term", "term_pos")
 
 
+def saved_lists(vocab_files: DataFrame) -> DataFrame:
+    """``kind, terms`` of one saved file, its lists as they are (none without a file)."""
+    return vocab_files.select(F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(name).alias("terms")) for kind, name in LIST_OF_KIND.items()]))
+        .alias("l")).select("l.*")
+
+
 def add_terms(base: DataFrame, added: DataFrame) -> DataFrame:
     """Append terms to each kind after its last base position.
 

@@ -339,8 +339,7 @@ def attach_evidence(spark, folder):
     """Triples with, per kind, the tagged sentence the chosen term came from."""
     corpus = _corpus(spark, folder)
     from litmine.operators.evidence import attach_evidence as attach
-    return attach(corpus.sentences_all(), corpus.latest, _vocab(spark, folder),
-                  tables.pos_lexicon(spark, folder))
+    return attach(corpus.sentences(), corpus.matches(_vocab(spark, folder)), tables.pos_lexicon(spark, folder))
 
 
 # ---------------------------------------------------------------- reports

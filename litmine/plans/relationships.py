@@ -17,7 +17,7 @@ from litmine.operators import vocabulary as V
 from litmine.plans.corpus import Corpus
 from litmine.plans.embedding import (EXPANSION_THRESHOLD, NEIGHBOUR_COUNT, W2V_SETTINGS,
                                      corpus_lines, fit_embeddings, model_vectors, text_lines)
-from litmine.session import input_signature, is_complete, publish, stage_key
+from litmine.session import input_signature, is_complete, listing_signature, publish, stage_key
 from litmine.sinks.stages import stored
 from litmine.sinks.vocabulary import write_vocabulary_json
 from litmine.sources.files import list_article_files, read_descriptors
@@ -32,7 +32,7 @@ def mine_relationships(spark: SparkSession, workdir: str, articles: str, descrip
     """
     workdir = workdir.rstrip("/")
     files = list_article_files(spark, articles)
-    a_sig = input_signature(spark, articles)
+    a_sig = listing_signature(files)
     d_sig = input_signature(spark, descriptors)
 
     manifest_path = f"{workdir}/manifest-{stage_key(a_sig)}"

@@ -10,8 +10,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest small side we are willing to replicate to every executor.
+# Largest small side we are willing to replicate to every executor, in rows and in bytes.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -80,6 +81,15 @@ def input_signature(spark: SparkSession, path: str) -> list:
     return sig
 
 
+def listing_signature(files: DataFrame) -> list:
+    """Identity of an article listing: how many files it has, and a digest of their names, sizes and times.
+
+    Executors read the listing, so a tree of many millions of files never passes through the driver.
+    """
+    digest = F.xxhash64("path", "length", "modification_time").cast("decimal(38,0)")
+    return [str(value) for value in files.agg(F.count(F.lit(1)), F.sum(digest)).first()]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,14 +103,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast only when its row count is proven below ``limit``.
+    """Mark ``df`` for broadcast only when its rows and bytes are proven below their limits.
 
-    Returns the frame (hinted or not) and whether it was hinted.  The count is
-    one cheap job over a side table; past the limit the join falls back to a
+    Returns the frame (hinted or not) and whether it was hinted.  The check is
+    one cheap job over a side table; past a limit the join falls back to a
     shuffle join chosen by Catalyst and AQE.
     """
-    n = df.count()
-    if n <= limit:
+    width = F.lit(8 * len(df.columns))
+    for field in df.schema.fields:
+        if field.dataType.simpleString().startswith(("string", "binary", "array", "map", "struct")):
+            width = width + F.coalesce(F.octet_length(F.col(f"`{field.name}`").cast("string")), F.lit(0))
+    n, size = df.select(width.alias("width")).agg(F.count(F.lit(1)), F.sum("width")).first()
+    if n <= limit and (size or 0) <= BROADCAST_BYTE_LIMIT:
         return F.broadcast(df), True
     return df, False
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from litmine.operators.vocabulary import KINDS, LIST_OF_KIND, vocabulary_object
+from litmine.operators.vocabulary import KINDS, LIST_OF_KIND, scan_vocabulary, vocabulary_object
 from litmine.session import is_complete, publish
 
 VOCABULARY_JSON = T.StructType([
@@ -38,4 +38,13 @@ def read_vocabulary_json(spark: SparkSession, path: str, multi_line: bool = Fals
                               F.coalesce(F.col(LIST_OF_KIND[k]), F.array().cast("array<string>"))
                               .alias("terms")) for k in KINDS])
     return (obj.select(F.explode(rows).alias("r"))
-            .select("r.kind", "r.terms", F.size("r.terms").cast("int").alias("n_terms")))
\ No newline at end of file
+            .select("r.kind", "r.terms", F.size("r.terms").cast("int").alias("n_terms")))
+
+
+def read_vocabulary_terms(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """``kind, term, term_pos`` of a vocabulary JSON object: the vocabulary that jobs take.
+
+    As on any load, null elements are dropped before positions are given, and terms become lower-case.
+    """
+    lists = spark.read.schema(VOCABULARY_JSON).option("multiLine", multi_line).json(path)
+    return scan_vocabulary(lists.withColumn("file_name", F.lit(path))).select("kind", "term", "term_pos")

@@ -51,7 +51,11 @@ def read_descriptors(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_wiki_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Encyclopedia dump pages: a stored table, or XML with one row per ``page``."""
+    """Encyclopedia dump pages: a stored table, or a raw XML dump with its ``page`` elements.
+
+    A dump is one huge file. It is read as text records that end with a page's closing tag, so
+    many tasks share it; each page is then parsed by itself. White space in texts is kept.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.WIKI_DUMP).parquet(path)
     revision = T.StructType([T.StructField("id", T.LongType()),
@@ -64,9 +68,11 @@ def read_wiki_dump(spark: SparkSession, path: str) -> DataFrame:
                          T.StructField("redirect", T.StructType([
                              T.StructField("_title", T.StringType())])),
                          T.StructField("revision", T.ArrayType(revision))])
-    xml = spark.read.format("xml").option("rowTag", "page").schema(page).load(path)
-    return xml.select("id", "ns", "title", F.col("redirect._title").alias("redirect"),
-                      F.transform("revision", lambda r: F.struct(
-                          r["id"].alias("id"), r["timestamp"].alias("timestamp"),
-                          r["contributor"]["username"].alias("contributor"),
-                          r["text"].alias("text"))).alias("revision"))
+    records = spark.read.option("lineSep", "</page>").text(path).where(F.col("value").contains("<page"))
+    element = F.concat(F.expr("substring(value, locate('<page', value))"), F.lit("</page>"))
+    pages = records.select(F.from_xml(element, page, {"ignoreSurroundingSpaces": "false"}).alias("page"))
+    return pages.select("page.id", "page.ns", "page.title", F.col("page.redirect._title").alias("redirect"),
+                        F.transform("page.revision", lambda r: F.struct(
+                            r["id"].alias("id"), r["timestamp"].alias("timestamp"),
+                            r["contributor"]["username"].alias("contributor"),
+                            r["text"].alias("text"))).alias("revision"))
