@@ -1,4 +1,4 @@
-"""Work inside groups of any size: running totals, lookups and digests.
+"""Work inside groups of any size: running totals and digests.
 
 One key may hold a large share of all rows. So no function here needs a whole group in one
 task's memory, and all but the digests spread a large group over many tasks.
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from litmine.session import materialize
 
-#: A key counts as frequent from this share of the rows on, so at most 1,000 keys do.
-FREQUENT = 0.001
-
 
 def sliced(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """``rows``, stored, with a ``slice`` number that never falls in the order of a key's rows."""
@@ -45,21 +42,6 @@ def running(rows: DataFrame, key: str, order: list[Column | str], totals: dict[s
         *[join(F.col(f"_{n}_inside"), F.coalesce(f"_{n}_before", F.lit(0))).alias(n) for n in totals])
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """``rows`` left-joined with ``table``, which has one row for a key, however often ``rows`` has it.
-
-    What belongs to frequent keys is broadcast: at most 1,000 rows. The others meet by shuffle.
-    """
-    share = rows.select(F.count(F.lit(1)) * FREQUENT).first()[0]
-    frequent = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max(share, 1)).select(key)
-    known = materialize(table.join(F.broadcast(frequent), key, "left_semi").withColumn("_frequent", F.lit(True)),
-                        "frequent")
-    found = rows.join(F.broadcast(known), key, "left")
-    columns = [c for c in found.columns if c != "_frequent"]
-    rare = found.where("_frequent is null").select(*rows.columns).join(table, key, "left")
-    return found.where("_frequent").select(*columns).unionByName(rare.select(*columns))
-
-
 def ordered_sha256(rows: DataFrame, key: str, order: str, text: str, joint: str) -> DataFrame:
     """``key, sha256``: the digest of each key's texts in ``order``, joined by ``joint`` (UTF-8).
 

@@ -19,6 +19,7 @@ apart after that are compared pairwise.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from litmine.operators.joins import look_up
 from litmine.session import materialize, small_side
 
 SHINGLE = 5
@@ -163,6 +165,30 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def _group(docs: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """Sets of all rows of ``docs(id, text_key, text)``, and groups of those that have a shingle.
+
+    Groups: ``set_key, root``, the ``component_id``, and ``one``: the id and text of the row that
+    stands for the set.
+    """
+    sets = materialize(_read_sets(docs), "near_copies")
+    nodes = materialize(
+        sets.where("n_shingles > 0").groupBy("set_key")
+        .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("one"), F.min("id").alias("smallest_id"), F.first("keys").alias("keys"))
+        .select("set_key", "one.id", "one.text_key", "smallest_id", "keys",
+                F.monotonically_increasing_id().alias("node")), "near_copies")
+    roots = _node_roots(docs, nodes, threshold)
+    one = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key").alias("one")
+    named = nodes.select("node", "set_key", "smallest_id", one) \
+        .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = named.groupBy("root").agg(F.min("smallest_id").alias("component_id"))
+    return sets, named.join(smallest, "root").select("set_key", "root", "component_id", "one")
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+
+
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       threshold: int = THRESHOLD) -> DataFrame:
     """``id, n_shingles, component_id`` of every row.
@@ -171,19 +197,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     are null or have no word have no shingle and link with nothing. Rows without an id can link
     others; their component has no id if no row in it has one. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    sets = materialize(_read_sets(texts), "near_copies")
-    nodes = materialize(
-        sets.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min(F.struct("id", "text_key")).alias("one"), F.min("id").alias("smallest_id"), F.first("keys").alias("keys"))
-        .select("set_key", "one.id", "one.text_key", "smallest_id", "keys",
-                F.monotonically_increasing_id().alias("node")), "near_copies")
-    roots = _node_roots(texts, nodes, threshold)
-    named = nodes.select("node", "set_key", "smallest_id").join(roots, "node", "left") \
-        .withColumn("root", F.coalesce("root", "node"))
-    smallest = named.groupBy("root").agg(F.min("smallest_id").alias("component_id"))
-    by_set = named.join(smallest, "root").select("set_key", "component_id")
-    joined = sets.select("id", "n_shingles", "set_key").join(by_set, "set_key", "left")
+    sets, groups = _group(_texts(docs, id_col, text_col), threshold)
+    joined = sets.select("id", "n_shingles", "set_key").join(groups.select("set_key", "component_id"), "set_key", "left")
     return joined.select(F.col("id").alias(id_col), "n_shingles",
                          F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id"))
                          .alias("component_id"))
@@ -197,33 +212,45 @@ def _node_roots(texts: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame
     met = materialize(meetings.join(shared, "key"), "near_copies")
     segments = materialize(_segments(texts, nodes.join(met.select("node").distinct(), "node")), "near_copies")
     met = materialize(_shared_prefixes(segments, threshold), "near_copies")
-    links = roots = None
+    # Groups only ever merge. So keys whose nodes are all in one group stay so, and only the others
+    # go on to the next round, with the group that each node is in.
+    left = materialize(_still_apart(met.withColumn("root", F.col("node"))), "near_copies")
+    merged: list[DataFrame] = []
+
+    def merge(pairs: DataFrame) -> tuple[int, DataFrame | None]:
+        """Of pairs of nodes with their groups, how many link, and which group each linked group joins."""
+        links = materialize(pairs.join(_linked(pairs.select("a", "b"), segments, threshold), ["a", "b"]), "near_copies")
+        found = links.count()
+        return found, components(links.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))) if found else None
+
     for attempt in itertools.count():
-        left = materialize(_still_apart(met, roots), "near_copies")
         meetings_left, pairs_left = left.groupBy("key").agg(
             F.count(F.lit(1)).alias("n"), F.count_if("leads").cast("double").alias("leading")).agg(
             F.sum("n"), F.sum(F.col("n") * F.col("leading"))).first()
         if (pairs_left or 0) <= PAIRS_PER_MEETING * (meetings_left or 0):
             break
         tried = materialize(_leader_pairs(left, attempt), "near_copies")
-        new = materialize(_linked(tried, segments, threshold), "near_copies")
-        found = new.count()
+        found, moves = merge(tried)
         if found:
-            links = new if links is None else links.unionByName(new)
-            roots = components(links)
+            merged.append(moves)
+            moved = look_up(left, moves.select(F.col("node").alias("root"), F.col("root").alias("new_root")), "root")
+            left = materialize(_still_apart(moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")),
+                               "near_copies")
         if found <= LEADERS_PAY * tried.count():
-            left = materialize(_still_apart(met, roots), "near_copies") if found else left
             break
     smaller = left.where("leads").select("key", F.col("node").alias("b"), F.col("root").alias("b_root"),
                                          F.col("size").alias("b_size"))
     pairs = (left.join(smaller, "key")
              .where((F.col("root") != F.col("b_root")) & (F.col("size") >= F.col("b_size"))
                     & (100 * F.col("b_size") >= threshold * F.col("size")))
-             .select(F.col("node").alias("a"), "b").distinct())
-    new = materialize(_linked(pairs, segments, threshold), "near_copies")
-    if new.head(1):
-        roots = components(new if links is None else links.unionByName(new))
-    return roots if roots is not None else nodes.select("node", F.col("node").alias("root")).limit(0)
+             .groupBy(F.col("node").alias("a"), "b").agg(F.first("root").alias("a_root"), F.first("b_root").alias("b_root")))
+    found, moves = merge(materialize(pairs, "near_copies"))
+    if found:
+        merged.append(moves)
+    if not merged:
+        return nodes.select("node", F.col("node").alias("root")).limit(0)
+    # Each group that joined another has a row in one round, so these are at most as many as the nodes.
+    return components(functools.reduce(DataFrame.unionByName, merged).select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
 def _shared_prefixes(segments: DataFrame, threshold: int) -> DataFrame:
@@ -247,36 +274,51 @@ def _shared_prefixes(segments: DataFrame, threshold: int) -> DataFrame:
             .select("key", "node", "size", (F.col("place") <= F.col("leading")).alias("leads")))
 
 
-def _still_apart(met: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """``met`` with the ``root`` of each node, for the keys under which groups could still link."""
-    rooted = met.withColumn("root", F.col("node")) if roots is None else \
-        met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                      F.count_if("leads").alias("leading")) \
+def _still_apart(met: DataFrame) -> DataFrame:
+    """``met`` for the keys under which groups could still link."""
+    apart = met.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                   F.count_if("leads").alias("leading")) \
         .where("low != high and leading > 0").select("key")
-    return rooted.join(apart, "key")
+    return met.join(apart, "key")
 
 
 def _leader_pairs(apart: DataFrame, attempt: int) -> DataFrame:
-    """``a, b``: each node with one leader of another group, the one that it meets most often.
+    """``a, b, a_root, b_root``: each node with one leader of another group, the one that it meets most often.
 
     Every key has one leader, picked anew by hash in each attempt.
     """
     rank = F.struct(F.xxhash64("node", F.lit(attempt)).alias("rank"), "node", "root")
     leaders = apart.where("leads").groupBy("key").agg(F.min(rank).alias("leader")) \
         .select("key", F.col("leader.node").alias("leader"), F.col("leader.root").alias("leader_root"))
-    counted = apart.join(leaders, "key").where("root != leader_root").groupBy("node", "leader").count()
-    return counted.groupBy("node").agg(F.max(F.struct("count", "leader"))["leader"].alias("a")) \
-        .select("a", F.col("node").alias("b"))
+    counted = apart.join(leaders, "key").where("root != leader_root").groupBy("node", "root", "leader", "leader_root").count()
+    return counted.groupBy("node", "root").agg(F.max(F.struct("count", "leader", "leader_root")).alias("best")) \
+        .select(F.col("best.leader").alias("a"), F.col("node").alias("b"), F.col("best.leader_root").alias("a_root"),
+                F.col("root").alias("b_root"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      threshold: int = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group of near copies."""
-    groups = group_near_copies(docs, id_col, text_col, threshold)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id")).distinct()
-    kept, _ = small_side(materialize(kept, "near_copies"))
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
+    """One row of each group of near copies: the one with the smallest id. Rows without an id come last.
+
+    If that row is repeated, one of its repeats stays. Rows whose text is null or has no word are in no
+    group, and all stay. ``docs`` may have any other columns, and they stay as they are.
+    """
+    columns = [f"c{i}" for i in range(len(docs.columns))]  # any names may occur in the documents
+    plain = docs.toDF(*columns)
+    doc, text = columns[docs.columns.index(id_col)], F.col(columns[docs.columns.index(text_col)])
+    sets, groups = _group(_texts(docs, id_col, text_col), threshold)
+    chosen = groups.groupBy("root").agg(F.min("one").alias("one")).select("one.*")
+    rows = sets.where("n_shingles > 0").groupBy("id", "text_key").agg(F.count(F.lit(1)).alias("repeats"))
+    same = F.col("id").eqNullSafe(F.col("kept")) & (F.col("text_key") == F.col("kept_text"))
+    kept = materialize(rows.join(chosen.select(F.col("id").alias("kept"), F.col("text_key").alias("kept_text")), same)
+                       .select("kept", "kept_text", "repeats"), "near_copies")
+    kept, _ = small_side(kept)
+    found = plain.withColumn("key", F.xxhash64(text)).join(
+        kept, F.col(doc).eqNullSafe(F.col("kept")) & (F.col("key") == F.col("kept_text")), "left")
+    without_words = ~F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    once = found.where(without_words | (F.col("repeats") == 1)).select(*columns)
+    repeated = found.where(~without_words & (F.col("repeats") > 1)).dropDuplicates([doc, "key"]).select(*columns)
+    return once.unionByName(repeated).toDF(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,6 +112,18 @@ def test_near_copies_of_random_variants(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root))
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, missing ids and clashing column names, on rows made up for the test."""
+    text, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(3, text, 1), (3, text, 2), (5, text + " end", 3), (None, text, 4), (None, other, 5), (None, other, 6),
+            (7, None, 7), (7, None, 8), (8, " ", 9), (9, "one two", 10), (9, "three four", 11)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept_id int")
+    kept = near_copies.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter({
+        (3, text): 1, (None, other): 1, (7, None): 2, (8, " "): 1, (9, "one two"): 1, (9, "three four"): 1})
+
+
 def test_shards_are_even_and_slots_gapless(spark, docs):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "the same text")
                                     .otherwise(F.concat(F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")), "id")).alias("text"))
