@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine.llm.words import words_of
+from litmine.session import materialize, small_side
 
 #: Share of an item's own BM25 score that a passage must reach.
 SCORE = 0.75
@@ -45,18 +46,36 @@ def runs(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[i:i + RUN]) for i in range(max(len(words) - RUN + 1, 1))} if words else set()
 
 
+class BenchmarkCounts:
+    """What the scores need to know of the whole benchmark, however many indexes it is split into."""
+
+    def __init__(self):
+        self.items = self.words = self.longest = 0
+        self.held: Counter[bytes] = Counter()  # items that hold each word
+
+    def add(self, items: list[tuple]) -> None:
+        for _, question, answer in items:
+            words = words_of(question) + words_of(answer)
+            self.items, self.words, self.longest = self.items + 1, self.words + len(words), max(self.longest, len(words))
+            self.held.update(set(words))
+
+
 class BenchmarkIndex:
     """Inverted index of benchmark items with block maxima."""
 
-    def __init__(self, items: list[tuple], k1: float = 1.2, b: float = 0.75):
-        """``items`` holds (item id, question, answer)."""
+    def __init__(self, items: list[tuple], counts_of_all: BenchmarkCounts | None = None, k1: float = 1.2, b: float = 0.75):
+        """``items`` holds (item id, question, answer). ``counts_of_all`` is needed if there are more items than these."""
+        if counts_of_all is None:
+            counts_of_all = BenchmarkCounts()
+            counts_of_all.add(items)
         self.ids = [item[0] for item in items]
         self.parts = [(words_of(q), words_of(a)) for _, q, a in items]
         counts = [Counter(q + a) for q, a in self.parts]
         self.lengths = [sum(c.values()) for c in counts]
-        mean = sum(self.lengths) / max(len(items), 1) or 1.0
-        held = Counter(w for c in counts for w in c)
-        rarity = {w: math.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for w, n in held.items()}
+        n_items = counts_of_all.items
+        mean = counts_of_all.words / max(n_items, 1) or 1.0
+        rarity = {w: math.log(1 + (n_items - n + 0.5) / (n + 0.5))
+                  for w in {w for c in counts for w in c} for n in (counts_of_all.held[w],)}
         postings: dict[bytes, list[tuple[int, float]]] = {}
         for item, words in enumerate(counts):
             scale = k1 * (1 - b + b * self.lengths[item] / mean)
@@ -72,7 +91,7 @@ class BenchmarkIndex:
         self.bounds = np.zeros((len(self.terms), BOUNDS), np.float32)
         for term, (held_by, own) in enumerate(zip(self.items, self.weights, strict=True)):
             np.maximum.at(self.bounds[term], np.array(held_by) * BOUNDS // len(items), own)
-        self.passage = max(self.lengths, default=1)
+        self.passage = max(counts_of_all.longest, 1)
 
     def search(self, terms: list[int], least: float = SCORE) -> Iterator[int]:
         """Items whose weights over ``terms`` sum to ``least`` or more, by block-max WAND."""
@@ -169,15 +188,36 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     item_type = kept.schema["item"].dataType.simpleString()
+
+    def block(part: int) -> list[tuple]:
+        rows = kept.where(F.pmod(F.xxhash64("item", "question"), F.lit(n_parts)) == part).collect()
+        return [(r["item"], r["question"], r["answer"] or "") for r in rows]
+
+    counts = BenchmarkCounts()
+    for part in range(n_parts):
+        counts.add(block(part))
     found = None
     for part in range(n_parts):
-        block = kept.where(F.pmod(F.xxhash64("item", "question"), F.lit(n_parts)) == part).collect()
-        index = BenchmarkIndex([(r["item"], r["question"], r["answer"] or "") for r in block])
+        index = BenchmarkIndex(block(part), counts)
         hits = _search_all(rows, index, f"id {id_type}, item {item_type}, question_overlap double, answer_overlap double")
         found = hits if found is None else found.unionByName(hits)
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose id also stands on a row that holds an item of ``items``.
+
+    Null and empty texts hold none. Other columns stay, whatever their names. Few documents hold an
+    item, so their ids are stored first and broadcast if they are small.
+    """
+    name = "leaked"
+    while name in docs.columns:
+        name += "_"
+    found = find_benchmark_items(docs, items, id_col, text_col).select(F.col(id_col).alias(name)).distinct()
+    leaked, _ = small_side(materialize(found, "decontamination"))
+    return docs.join(leaked, F.col(id_col).eqNullSafe(F.col(name)), "left_anti")
+
+
 def _search_all(rows: DataFrame, index: BenchmarkIndex, schema: str) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(index)
 

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litmine.operators.joins import look_up
+from litmine.session import materialize
+
 DIMENSIONS = 1024
 NGRAM = 3
 #: About so many texts of each language make its prototype; more don't sharpen it.
 TEXTS_PER_LANGUAGE = 1000
-#: Languages that are learned at most, the most frequent first.
-MAX_LANGUAGES = 1000
 #: N-gram vectors that a worker remembers before it starts anew.
 CACHED_NGRAMS = 20_000
 UNKNOWN = "und"
@@ -103,12 +104,9 @@ def learn_prototypes(texts: DataFrame, dimensions: int = DIMENSIONS,
     text counts alike, however long.
     """
     known = texts.where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not sizes:
-        return {}
-    share = F.create_map(*[F.lit(x) for row in sizes
-                           for x in (row["lang"], min(1.0, texts_per_language / row["count"]))])
-    chosen = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sizes = materialize(known.groupBy("lang").agg(F.count(F.lit(1)).alias("n_texts")), "languages")
+    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) * F.col("n_texts")
+    chosen = look_up(known, sizes, "lang").where(draw < texts_per_language * (1 << 20))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, sums = NgramVectors(dimensions), {}

@@ -40,29 +40,43 @@ NOTICES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                    "International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                    "International License"),
 ]
 
 #: Share of a notice's distinct words that a block must hold.
 CONTAINED = 0.9
 
+
 class Notice(NamedTuple):
     label: str
     words: tuple[bytes, ...]  # distinct, rarest in the corpus first
     needed: int               # how many of them a block must hold
     span: int                 # words of a block: as many as the notice, and those it may miss
+    telling: frozenset[bytes]  # words that a block must hold, as another license's notice lacks only these
+    within: frozenset[str]    # texts of longer notices that hold all its words
+    text: str
 
 
 def order_notices(notices: list[tuple[str, str]], document_counts: dict[bytes, int],
                   contained: float = CONTAINED) -> list[Notice]:
     """Notices with their words in the corpus-wide order, rarest first."""
-    found = []
-    for label, text in notices:
+    found, sets = [], [(label, text, frozenset(words_of(text))) for label, text in notices]
+    for label, text, own in sets:
+        others = [(other, words) for name, other, words in sets if name != label]
+        telling = frozenset(w for _, words in others if len(own & words) >= contained * len(own) for w in own - words)
         words = sorted(set(words_of(text)), key=lambda w: (document_counts.get(w, 0), w))
         found.append(Notice(label, tuple(words), math.ceil(contained * len(words) - 1e-9),
-                            int(len(words_of(text)) / contained + 1e-9)))
+                            int(len(words_of(text)) / contained + 1e-9), telling,
+                            frozenset(other for other, words in others if own < words), text))
     return found
 
 
@@ -83,23 +97,30 @@ class NoticeIndex:
     def _shared(notice: Notice, place: int, block: frozenset[bytes]) -> int:
         """Notice words in a block, 0 where too few are possible or a rarer one leads to it."""
         if (len(block) < notice.needed or len(notice.words) - place < notice.needed
-                or not block.isdisjoint(notice.words[:place])):
+                or not block.isdisjoint(notice.words[:place]) or not notice.telling <= block):
             return 0
         return len(block.intersection(notice.words))
 
     def labels(self, words: list[bytes]) -> dict[str, float]:
-        """Labels of the notices in a text, each with its highest containment."""
-        labels: dict[str, float] = {}
+        """Labels of the notices in a text, each with its highest containment.
+
+        A notice that is only part of a longer one, such as the same license with further terms, does not count there.
+        """
         if self.prefix_words.isdisjoint(words):
-            return labels
+            return {}
+        found: dict[str, list[tuple[int, int, int, Notice]]] = {}
         for at, word in enumerate(words):
             for place, notice in self.by_word.get(word, ()):
-                if labels.get(notice.label) == 1.0:
-                    continue
-                shared = max(self._shared(notice, place, frozenset(words[start:start + notice.span]))
-                             for start in range(max(0, at - notice.span + 1), at + 1))
+                shared, start = max((self._shared(notice, place, frozenset(words[start:start + notice.span])), start)
+                                    for start in range(max(0, at - notice.span + 1), at + 1))
                 if shared >= notice.needed:
-                    labels[notice.label] = max(shared / len(notice.words), labels.get(notice.label, 0.0))
+                    held = [i for i in range(start, min(start + notice.span, len(words))) if words[i] in notice.words]
+                    found.setdefault(notice.text, []).append((shared, held[0], held[-1], notice))
+        labels: dict[str, float] = {}
+        for shared, first, last, notice in (match for matches in found.values() for match in matches):
+            if not any(start <= last and first <= end for longer in notice.within
+                       for _, start, end, _ in found.get(longer, ())):
+                labels[notice.label] = max(shared / len(notice.words), labels.get(notice.label, 0.0))
         return labels
 
 

@@ -23,8 +23,11 @@ MAX_NOISE_SHARE = 0.1
 
 SYMBOLS = r"[#*$%&|<>]"
 HAS_WORD = r"[^\x20\x09-\x0D]"
-#: Prose closes at least one sentence: a mark, maybe quotes or brackets, then a gap or the end.
-SENTENCE_END = r"[.!?:;…。！？؟।][\"'”’»)\]]*(?:[\x20\x09-\x0D]|$)"
+#: Prose closes at least one sentence: a mark, maybe quotes, brackets or footnote numbers, then a gap or the end.
+SENTENCE_END = (r"[.!?:;…。｡！？؟۔।॥။።։][\"'”’»)\]」』）】》〉〕]*(?:\[[0-9A-Za-z]{1,3}\]|[¹²³⁰⁴-⁹])*"
+                r"(?:[\x20\x09-\x0D\u00A0\u202F\u3000]|$)")
+#: Scripts that end sentences without a mark.
+UNMARKED_SCRIPT = r"[\p{IsThai}\p{IsLao}]{2}"
 #: Menu or bread-crumb separators, with a gap or the line's end on both sides.
 SEPARATOR = r"(?<![^\s\u00A0\u202F])[|»›•·]+(?![^\s\u00A0\u202F])"
 #: Paired guillemets quote speech and separate nothing, whichever way they point.
@@ -102,7 +105,7 @@ def _is_navigation(line: Column) -> Column:
 def line_passes(line: Column) -> Column:
     """True for a line of prose: it closes a sentence, and is no menu, notice or noise."""
     prose = F.length(F.regexp_replace(line, NOISE, ""))
-    return (line.rlike(SENTENCE_END) & ~_is_navigation(line) & ~line.rlike(BOILERPLATE)
+    return ((line.rlike(SENTENCE_END) | line.rlike(UNMARKED_SCRIPT)) & ~_is_navigation(line) & ~line.rlike(BOILERPLATE)
             & (prose >= (1 - MAX_NOISE_SHARE) * F.length(line)))
 
 

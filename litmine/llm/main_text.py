@@ -36,6 +36,10 @@ FURNITURE = re.compile(
     r"popup|modal|newsletter|subscribe|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|footer|"
     r"comments?|commentlist|respond|replies|disqus|share|sharing|social|related|recommended|widget|"
     r"login|search|contentinfo|complementary|masthead)(?:$|[\s_-])", re.I)
+#: Words in the id of a section that name its reader comments. Sites make other ids from headings.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|respond|replies|disqus)(?:$|[\s_-])", re.I)
+#: Elements whose ids mostly repeat a heading's words.
+TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 #: Parts of a running text. What stands beside one of them belongs to the same text.
 PARTS = frozenset("p h1 h2 h3 h4 h5 h6 br hr ul ol li dl dt dd blockquote pre figure figcaption details "
                   "table caption thead tbody tfoot tr section".split())
@@ -47,7 +51,7 @@ SCOPES = frozenset("ul ol dl table td th div article section main aside body htm
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"
                    r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(>|\Z)", re.S)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Element:
@@ -91,7 +95,9 @@ def parse(page: str) -> Element:
                 break
             if open_elements[depth].name in SCOPES:
                 break
-        named = " ".join(a or b or c for a, b, c in NAMED.findall(tag[3])) if tag[3] else ""
+        named = " ".join(a or b or c for kind, a, b, c in NAMED.findall(tag[3])
+                         if name not in TITLED or kind.lower() != "id" or name == "section" and COMMENTS.search(a or b or c)
+                         ) if tag[3] else ""
         article_header = name == "header" and all(e.name not in ("article", "main") for e in open_elements)
         furniture = bool(named and FURNITURE.search(named))
         element = Element(name, name in OUTSIDE or article_header

@@ -59,18 +59,19 @@ def source_rates(sizes: DataFrame, weights: DataFrame | None = None, total: floa
 
 def replicate(docs: DataFrame, weights: DataFrame | None = None, total: float | None = None,
               seed: int = SEED, id_col: str = "doc_id", text_col: str = "text",
-              source_col: str = "source") -> DataFrame:
+              source_col: str = "source", numbered: bool = True) -> DataFrame:
     """The mix: each row of ``docs`` as often as its draw says, in random order.
 
     Sizes are UTF-8 bytes. Returns the input's columns with ``copy`` (from 1) and
     ``mix_key`` (the random order) after them; input columns of these two names are left
-    out. Rows with a null source form a source of their own. A source without any text
+    out. With ``numbered`` false, the columns are the input's alone. Rows with a null source form a source of their own. A source without any text
     has no size and leaves the mix. Repeated rows get the same number of copies each.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     sizes = materialize(docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(size).alias("size")), "mixing")
     rates, _ = small_side(source_rates(sizes, weights, total))
-    kept = [c for c in docs.columns if c not in ("copy", "mix_key")]
+    added = ["copy", "mix_key"] if numbered else []
+    kept = [c for c in docs.columns if c not in added]
 
     def draw(number: Column) -> Column:
         """A number from 0 up to 1 that depends on the row, the seed and the draw."""
@@ -85,7 +86,7 @@ def replicate(docs: DataFrame, weights: DataFrame | None = None, total: float |
              .select("row", "row_hash", copies.alias("copies")).where("copies > 0")
              .select("row", "row_hash", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
     keyed = drawn.select("row", "copy", F.xxhash64(F.lit(seed + 1), "row_hash", "copy").alias("mix_key"))
-    return keyed.repartition("mix_key").sortWithinPartitions("mix_key").select("row.*", "copy", "mix_key")
+    return keyed.repartition("mix_key").sortWithinPartitions("mix_key").select("row.*", *added)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,10 @@ BLOCK = 4
 SLICE = 4096
 
 _KEY = "struct<depth:int,a:bigint,b:bigint>"
-_ROOT = F.struct(F.lit(0).alias("depth"), F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")).cast(_KEY)
+
+
+def _root() -> Column:
+    return F.struct(F.lit(0).alias("depth"), F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")).cast(_KEY)
 
 
 def _after(start: Column, turns: Column) -> Column:
@@ -97,13 +100,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tup
     ends = blocks.groupBy("conv_id").agg(F.max("end").alias("node"))
     if conversations is not None:
         named = conversations.select("conv_id").where("conv_id is not null").distinct()
-        ends = ends.unionByName(named.join(ends, "conv_id", "left_anti").select("conv_id", _ROOT.alias("node")))
+        ends = ends.unionByName(named.join(ends, "conv_id", "left_anti").select("conv_id", _root().alias("node")))
     ends = materialize(ends, "prefix_trie")
 
     members = {"conv_id": F.min, "n_convs": F.sum}
     root = ends.agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs")).where("n_convs > 0")
     nodes = materialize(_by_node(blocks.withColumn("n_convs", F.lit(1)), members).unionByName(
-        root.select("*", _ROOT.alias("node"), F.lit(None).cast(_KEY).alias("parent"), F.lit(0).alias("words"))),
+        root.select("*", _root().alias("node"), F.lit(None).cast(_KEY).alias("parent"), F.lit(0).alias("words"))),
         "prefix_trie")
     children = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(
         F.count(F.lit(1)).alias("n_children"))
@@ -118,7 +121,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tup
     below = {"saved_below": F.sum, "n_leaves": F.sum}
     valued = look_up(blocks, chains, "conv_id").fillna(0, list(below))
     sums = _by_node(valued, below).select("node", *below).unionByName(
-        chains.agg(*[F.sum(name).alias(name) for name in below]).select(_ROOT.alias("node"), *below))
+        chains.agg(*[F.sum(name).alias(name) for name in below]).select(_root().alias("node"), *below))
     placed = running(nodes, "conv_id", ["depth"], {"saved_down_to": "saved"})
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     return look_up(placed.join(sums, "node"), parents, "parent").select(

@@ -217,6 +217,49 @@ def test_license_phrases_and_notices(spark):
     assert (found[3]["n_words"], found[3]["first_word"], found[3]["score"]) == (0, None, 0.0)
 
 
+@pytest.mark.parametrize("terms", ["", "-SA", "-NC", "-ND", "-NC-SA", "-NC-ND"])
+def test_license_variants_are_told_apart(terms):
+    names = {"SA": "-ShareAlike", "NC": "-NonCommercial", "ND": "-NoDerivatives"}
+    long = "".join(names[t] for t in terms.split("-") if t)
+    index = licenses.NoticeIndex(licenses.order_notices(licenses.NOTICES, {}))
+    for text in (f"Text here. Licensed under CC BY{terms} 4.0. More text follows after it.",
+                 f"This work is licensed under a Creative Commons Attribution{long} 4.0 International License."):
+        assert set(index.labels(licenses.words_of(text))) == {"cc-by" + terms.lower()}
+    apart = "Licensed under CC BY 4.0. " + "Some words between them. " * 5 + "Licensed under CC BY-NC 4.0."
+    assert set(index.labels(licenses.words_of(apart))) == {"cc-by", "cc-by-nc"}
+
+
+def test_split_benchmark_gives_the_same_hits(spark, monkeypatch):
+    """Made-up items and edited passages: one index or four find the same."""
+    items = [(i, " ".join(prose(100 + i % 7, 6) + prose(200 + i, 14))) for i in range(40)]
+    rng, rows = random.Random(5), []
+    for i in range(300):
+        words = items[i % 40][1].split()
+        for _ in range(i % 9):
+            words[rng.randrange(len(words))] = "edited"
+        rows.append((i, " ".join(prose(i, 15) + words + prose(i + 1, 15))))
+    docs, table = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    one = set(map(tuple, decontamination.find_benchmark_items(docs, table).collect()))
+    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 10)
+    assert set(map(tuple, decontamination.find_benchmark_items(docs, table).collect())) == one and len(one) > 100
+
+
+@pytest.mark.parametrize("line", [
+    "「これは文章です。」", "یہ ایک جملہ ہے۔", "นี่คือประโยคภาษาไทย", "The method was described before.[1]", "This holds.²³"])
+def test_prose_of_many_scripts_passes(spark, line):
+    row = spark.createDataFrame([(line,)], "text string").select(line_cleaning.line_passes(F.col("text"))).first()
+    assert row[0]
+
+
+@pytest.mark.parametrize("part", ['<section id="related-work"><h2>Work</h2><p>{}</p></section>',
+                                  '<h2 id="search">Search</h2><p>{}</p>'])
+def test_ids_made_from_headings_are_no_furniture(part):
+    text = "A sentence of the article that is long enough to count. " * 6
+    page = f"<body><article><h1>Title</h1><p>{text}</p>{part.format(text)}<section id='comments'><p>Nice!</p></section></article></body>"
+    got = main_text.extract(page)
+    assert got.count("A sentence") == 12 and ("Work" in got or "Search" in got) and "Nice" not in got
+
+
 def test_wand_finds_what_full_scoring_finds():
     items = [(i, " ".join(prose(i % 40, 25)) + f" w{i}", "") for i in range(300)]
     index = decontamination.BenchmarkIndex(items)
