@@ -3,14 +3,16 @@
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame. All but the last return
 the columns of ``docs``. ``run`` writes each stage's result to the shared work folder, and the
 next stage reads it from there, so a lost executor never costs more than one stage.
+
+No stage crashes on odd rows. An empty table stays empty. Columns of any other name stay as they
+are. Each stage says what becomes of null texts and repeated rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from litmine.llm.decontamination import find_benchmark_items
+from litmine.llm.decontamination import drop_contaminated
 from litmine.llm.line_cleaning import keep_clean_documents
 from litmine.llm.mixing import replicate
 from litmine.llm.near_copies import keep_one_of_each
@@ -19,29 +21,33 @@ from litmine.session import materialize
 
 
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that are not prose, and documents that lose too much by it."""
+    """Remove lines that are not prose, and documents that lose too much by it.
+
+    Null and empty texts are too short and go. Repeated rows are judged alike.
+    """
     return keep_clean_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one row of each group of near copies, repeated rows included. Texts without a word stay."""
     return keep_one_of_each(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove documents that hold a benchmark item. A few in a hundred do, so their ids are few."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaked = materialize(found.select(F.col("doc_id").alias("leaked_id")).distinct(), "decontamination")
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    """Remove documents that hold a benchmark item. Texts without a word hold none and stay."""
+    return drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents until their sources have the target weights."""
-    return replicate(docs).select(*docs.columns)
+    """Repeat or leave out documents until their sources have the target weights.
+
+    Rows without a source form a source of their own. Repeated rows are drawn alike.
+    """
+    return replicate(docs, numbered=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give each document its shard."""
+    """Give each row its shard. A null text counts as empty, and repeated rows are rows of their own."""
     return shard_documents(docs)
 
 
