@@ -147,32 +147,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a manifest) atomically: temporary name, then rename."""
-    jvm = spark.sparkContext._jvm
-    fs, hpath = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), "." + hpath.getName() + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, hpath):
-        raise RuntimeError(f"could not commit {path}")
-
-
-def read_small_file(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     fs, hpath = _fs(spark, folder)
