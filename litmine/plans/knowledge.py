@@ -12,9 +12,9 @@ from litmine.operators import tagger as TG
 from litmine.operators import vocabulary as V
 from litmine.operators import wiki as W
 from litmine.operators.evidence import evidence_keys
-from litmine.plans.mining import (_corpus, _vocab, _version_dates, calendar_date, pair_cooccurrence,
-                                  quarantine_articles)
-from litmine.session import input_signature, small_side, stage_key, work_dir
+from litmine.plans.mining import (_corpus, _version_dates, _vocab, calendar_date, mine_triples,
+                                  mine_triples_saved_vocab, pair_cooccurrence, quarantine_articles)
+from litmine.session import input_signature, materialize, stage_key, work_dir
 from litmine.sinks.stages import stored
 from litmine.sources import tables
 
@@ -67,6 +67,66 @@ def rank_hidden_links(spark: SparkSession, folder: str) -> DataFrame:
     return R.hidden_links(stored(spark, work_dir(spark, "knowledge", key, "links"), lambda: links))
 
 
+#: Links are suggested from what was published before this date, and confirmed by what came later.
+BACKTEST_DATE = "2016-01-01"
+
+
+def backtest_hidden_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How many suggested links later articles confirm, by rank, next to the rate of any unlinked pair.
+
+    Suggestions come from articles dated before ``BACKTEST_DATE``, confirmations from the others.
+    Articles without a date are left out.
+    """
+    matches = _corpus(spark, folder).matches(_vocab(spark, folder)).select("doc_id", "para_idx", "kind", "term")
+    dated = matches.join(_dates(spark, folder).where("date is not null"), "doc_id").withColumn(
+        "old", F.col("date") < F.lit(BACKTEST_DATE).cast("date"))
+    pairs = R.cross_kind_pairs(dated, ["old", "doc_id", "para_idx"]).select(
+        "old", F.concat_ws("-", "kind_a", "kind_b").alias("pair"), "term_a", "term_b").distinct()
+    pairs = materialize(pairs, "backtest")
+    links, terms = pairs.where("old").drop("old"), dated.where("old").select("kind", "term").distinct()
+    later = pairs.where(~F.col("old") & (F.col("pair") == "chemical-disease")).select(
+        F.col("term_a").alias("chemical"), F.col("term_b").alias("disease"), F.lit(1).alias("confirmed"))
+
+    # Pairs of known terms without a link are counted, never listed.
+    n = {row["kind"]: row["count"] for row in terms.groupBy("kind").count().collect()}
+    linked = links.where(F.col("pair") == "chemical-disease").select(
+        F.col("term_a").alias("chemical"), F.col("term_b").alias("disease"))
+    of_kind = {kind: terms.where(F.col("kind") == kind).select(F.col("term").alias(kind)) for kind in ("chemical", "disease")}
+    new = later.join(of_kind["chemical"], "chemical").join(of_kind["disease"], "disease").join(
+        linked, ["chemical", "disease"], "left_anti").count()
+    unlinked = n.get("chemical", 0) * n.get("disease", 0) - linked.count()
+    by_rank = R.hidden_links(links).join(later, ["chemical", "disease"], "left").groupBy("rank").agg(
+        F.count(F.lit(1)).alias("n_suggested"), F.count("confirmed").alias("n_confirmed"))
+    return by_rank.select("rank", "n_suggested", "n_confirmed", (F.col("n_confirmed") / F.col("n_suggested")).alias("hit_rate"),
+                          F.lit(new / unlinked if unlinked else None).cast("double").alias("base_rate"))
+
+
+def corroborate_relations(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles and encyclopedia pages behind each pair of terms, to tell textbook knowledge from new findings.
+
+    Articles count as in ``build_knowledge_base``. A page supports a pair when both terms are among the
+    tokens of its current text.
+    """
+    pages = W.latest_wiki_revisions(tables.wiki_dump(spark, folder))
+    tokens = pages.select("page_id", F.explode(F.array_distinct(tokens_of(F.col("text")))).alias("token"))
+    on_pages = R.cross_kind_pairs(M.match_terms(tokens, _vocab(spark, folder)), ["page_id"]).groupBy(*R.PAIR).agg(
+        F.count(F.lit(1)).alias("n_pages"))
+    in_articles = build_knowledge_base(spark, folder).select(*R.PAIR, "n_articles")
+    return in_articles.join(on_pages, R.PAIR, "full").select(
+        *R.PAIR, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_articles", "n_pages")])
+
+
+def preview_vocabulary_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs whose triple would be gained, lost or changed if the descriptors replaced the newest saved vocabulary."""
+    place = ["doc_id", "para_idx"]
+    old, new = (triples.select(*place, F.struct(*V.KINDS).alias(name)) for name, triples in (
+        ("old", mine_triples_saved_vocab(spark, folder)), ("new", mine_triples(spark, folder))))
+    change = F.when(F.col("new").isNull(), "lost").when(F.col("old").isNull(), "gained").otherwise("changed")
+    return old.join(new, place, "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *place, change.alias("change"),
+        *[F.col(f"{side}.{kind}").alias(f"{side}_{kind}") for side in ("old", "new") for kind in V.KINDS])
+
+
 def link_terms_to_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The encyclopedia page that describes each vocabulary term, at the end of all redirects."""
     terms = _vocab(spark, folder).where("term is not null").select("kind", "term").distinct()
