@@ -218,3 +218,58 @@ def test_remining_reads_only_listed_articles(spark, ref):
         added = dict.fromkeys(word for s in own for word in neighbours[s[1]])
         vocab += own + [(kind, word, len(own) + i, None, None) for i, word in enumerate(added)]
     assert got == {r for r in brute.triples(brute.matches(corpus, vocab)) if r[0] in listed}
+
+
+def paragraph_links(matches):
+    """Distinct (pair, term_a, term_b) of terms that share a paragraph."""
+    terms = defaultdict(lambda: defaultdict(set))
+    for p, i, _, _, kind, term, _ in matches:
+        terms[p, i][kind].add(term)
+    return {(f"{a}-{b}", x, y) for by_kind in terms.values() for a, b in itertools.combinations(KINDS, 2)
+            for x, y in itertools.product(by_kind[a], by_kind[b])}
+
+
+def test_backtest(spark, ref):
+    folder, corpus, matches, _ = ref
+    dates = {p: date_of(root) for p, (ok, _, root) in corpus.parsed.items() if ok}
+    cut = datetime.date(2016, 1, 1)
+    old = [m for m in matches if dates[m[0]] and dates[m[0]] < cut]
+    links = paragraph_links(old)
+    later = {x[1:] for x in paragraph_links([m for m in matches if dates[m[0]] and dates[m[0]] >= cut]) if x[0] == "chemical-disease"}
+    ranks = defaultdict(list)
+    for disease, rank, chemical, *_ in hidden(links):
+        ranks[rank].append((chemical, disease) in later)
+    chemicals, diseases = ({m[5] for m in old if m[4] == kind} for kind in ("chemical", "disease"))
+    unlinked = [pair for pair in itertools.product(chemicals, diseases) if ("chemical-disease", *pair) not in links]
+    got = {r.rank: r for r in knowledge.backtest_hidden_links(spark, folder).collect()}
+    assert {rank: (r.n_suggested, r.n_confirmed) for rank, r in got.items()} == {r: (len(x), sum(x)) for r, x in ranks.items()}
+    for r in got.values():
+        assert r.hit_rate == pytest.approx(r.n_confirmed / r.n_suggested)
+        assert r.base_rate == pytest.approx(sum(pair in later for pair in unlinked) / len(unlinked))
+
+
+def test_corroboration(spark, ref):
+    folder = ref[0]
+    by_term = defaultdict(set)
+    for kind, term, *_ in brute.vocabulary(brute.load(folder, "descriptors")):
+        by_term[term].add(kind)
+    pages = Counter()
+    for r in {r["id"]: r for r in brute.load(folder, "wiki_dump")}.values():
+        texts = [(v["timestamp"], v["id"], v["text"]) for v in r["revision"] or [] if v["text"] is not None]
+        if r["ns"] == 0 and r["redirect"] is None and texts:
+            found = {(kind, t) for t in set(brute.tokens(max(texts)[2])) for kind in by_term.get(t, ())}
+            pages.update((*a, *b) for a in found for b in found if KINDS.index(a[0]) < KINDS.index(b[0]))
+    articles = {tuple(r)[:4]: r.n_articles for r in knowledge.build_knowledge_base(spark, folder).collect()}
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in knowledge.corroborate_relations(spark, folder).collect()}
+    assert got == {pair: (articles.get(pair, 0), pages[pair]) for pair in articles.keys() | pages.keys()}
+
+
+def test_vocabulary_preview(spark, ref):
+    folder = ref[0]
+    old, new = ({(r.doc_id, r.para_idx): tuple(r)[2:] for r in job(spark, folder).collect()}
+                for job in (mining.mine_triples_saved_vocab, mining.mine_triples))
+    none = (None,) * 3
+    want = {place: ("lost" if place not in new else "gained" if place not in old else "changed",
+                    *old.get(place, none), *new.get(place, none))
+            for place in old.keys() | new.keys() if old.get(place) != new.get(place)}
+    assert {(r.doc_id, r.para_idx): tuple(r)[2:] for r in knowledge.preview_vocabulary_update(spark, folder).collect()} == want
