@@ -10,11 +10,12 @@ both steps:
 * overlap: shared shingles are counted in each fragment alone and summed per pair. The exact
   sum decides, so no false link passes.
 
-In between, look-alikes that share one of their rarest shingles become pairs.
+In between, look-alikes that meet under a key are laid into blocks of bounded size. Each pair of
+blocks whose nodes meet is compared in a task of its own, fragment by fragment.
 
 Groups of copies may be huge, so pairs within a group are not listed. Equal sets become one
-node. Each node is first compared with one leader of its group. Only nodes that are still
-apart after that are compared pairwise.
+node. In large crowds, each node is first compared with one leader. Only nodes that are still
+apart after that are compared in blocks, and a task returns one row for each linked node.
 """
 
 from __future__ import annotations
@@ -40,8 +41,12 @@ THRESHOLD = 75
 ORDERS, FRAGMENTS, AGREEING = 15, 16, 4
 #: Fragments in which overlaps are counted.
 SEGMENTS = 8
-#: Groups get new leaders until pairwise comparison is as cheap as this, or few nodes link with theirs.
-PAIRS_PER_MEETING, LEADERS_PAY = 8, 0.05
+#: A block holds so many shingles, each node counting as ``NODE_WEIGHT`` more, so at most 1,024 nodes.
+BLOCK_WEIGHT, NODE_WEIGHT = 1 << 17, 128
+#: A crowd joins the rim of a neighbour that is so many times as large.
+RIM = 4
+#: Crowds get new leaders until their mean size is this, or few nodes link with their leader.
+CROWD, LEADERS_PAY = 256, 0.05
 
 _RNG = np.random.default_rng(7)
 _PLACES = _RNG.integers(1 << 62, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -174,8 +179,9 @@ def _group(docs: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     sets = materialize(_read_sets(docs), "near_copies")
     nodes = materialize(
         sets.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("one"), F.min("id").alias("smallest_id"), F.first("keys").alias("keys"))
-        .select("set_key", "one.id", "one.text_key", "smallest_id", "keys",
+        .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("one"),
+             F.min("id").alias("smallest_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
+        .select("set_key", "one.id", "one.text_key", "smallest_id", "n_shingles", "keys",
                 F.monotonically_increasing_id().alias("node")), "near_copies")
     roots = _node_roots(docs, nodes, threshold)
     one = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key").alias("one")
@@ -206,80 +212,130 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _node_roots(texts: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
     """``node, root`` of the nodes that link with another."""
-    meetings = nodes.select("node", F.explode("keys").alias("key"))
+    meetings = nodes.select("node", F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
     shared = meetings.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
         .where("low != high").select("key")
+    shared, _ = small_side(materialize(shared, "near_copies"))
     met = materialize(meetings.join(shared, "key"), "near_copies")
     segments = materialize(_segments(texts, nodes.join(met.select("node").distinct(), "node")), "near_copies")
-    met = materialize(_shared_prefixes(segments, threshold), "near_copies")
     # Groups only ever merge. So keys whose nodes are all in one group stay so, and only the others
     # go on to the next round, with the group that each node is in.
-    left = materialize(_still_apart(met.withColumn("root", F.col("node"))), "near_copies")
+    left = met.withColumn("root", F.col("node"))
     merged: list[DataFrame] = []
 
-    def merge(pairs: DataFrame) -> tuple[int, DataFrame | None]:
-        """Of pairs of nodes with their groups, how many link, and which group each linked group joins."""
-        links = materialize(pairs.join(_linked(pairs.select("a", "b"), segments, threshold), ["a", "b"]), "near_copies")
-        found = links.count()
-        return found, components(links.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))) if found else None
-
     for attempt in itertools.count():
-        meetings_left, pairs_left = left.groupBy("key").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if("leads").cast("double").alias("leading")).agg(
-            F.sum("n"), F.sum(F.col("n") * F.col("leading"))).first()
-        if (pairs_left or 0) <= PAIRS_PER_MEETING * (meetings_left or 0):
+        rows, pairs = left.groupBy("key").count().agg(F.sum("count"), F.sum(F.col("count").cast("double") ** 2)).first()
+        if (pairs or 0) <= CROWD * (rows or 0):
             break
         tried = materialize(_leader_pairs(left, attempt), "near_copies")
-        found, moves = merge(tried)
+        links = materialize(tried.join(_linked(tried.select("a", "b"), segments, threshold), ["a", "b"]), "near_copies")
+        found = links.count()
         if found:
+            moves = components(links.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
             merged.append(moves)
             moved = look_up(left, moves.select(F.col("node").alias("root"), F.col("root").alias("new_root")), "root")
             left = materialize(_still_apart(moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")),
                                "near_copies")
         if found <= LEADERS_PAY * tried.count():
             break
-    smaller = left.where("leads").select("key", F.col("node").alias("b"), F.col("root").alias("b_root"),
-                                         F.col("size").alias("b_size"))
-    pairs = (left.join(smaller, "key")
-             .where((F.col("root") != F.col("b_root")) & (F.col("size") >= F.col("b_size"))
-                    & (100 * F.col("b_size") >= threshold * F.col("size")))
-             .groupBy(F.col("node").alias("a"), "b").agg(F.first("root").alias("a_root"), F.first("b_root").alias("b_root")))
-    found, moves = merge(materialize(pairs, "near_copies"))
-    if found:
-        merged.append(moves)
+    links = materialize(_block_links(left, segments, threshold), "near_copies")
+    if not links.isEmpty():
+        merged.append(components(links))
     if not merged:
         return nodes.select("node", F.col("node").alias("root")).limit(0)
+    if len(merged) == 1:
+        return merged[0]
     # Each group that joined another has a row in one round, so these are at most as many as the nodes.
     return components(functools.reduce(DataFrame.unionByName, merged).select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
-def _shared_prefixes(segments: DataFrame, threshold: int) -> DataFrame:
-    """``key, node, size, leads``: the rarest shingles of each node that another node has too.
+def _blocks(left: DataFrame) -> DataFrame:
+    """``node, root, block``: nodes that meet often share a block, and no block is larger than a task can hold.
 
-    Linked nodes share one of so many rarest shingles that the rest is too few to link by.
-    Texts that only share a long passage differ in more shingles than that. For the smaller
-    node of a pair, even fewer will do: its rows within them lead.
+    A node goes to the largest crowd that it meets. Small crowds around a large one form its rim, so that
+    the large one is compared with a few blocks and not with each of them.
     """
-    placed = segments.select("node", "size", F.explode("part").alias("key"))
-    counts = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"))
-    own = counts.where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
-    size, own_first = F.col("size"), F.coalesce("own", F.lit(0))
-    length = size - F.ceil(size * threshold / 100) + 1 - own_first
-    leading = size - F.ceil(size * 2 * threshold / (100 + threshold)) + 1 - own_first
-    hopeful = (segments.select("node", "size").distinct().join(own, "node", "left")
-               .select("node", length.alias("length"), leading.alias("leading")).where("length > 0"))
-    rarest = Window.partitionBy("node").orderBy("n", "key")
-    return (placed.join(hopeful, "node").join(counts.where("n > 1").select("key", "n"), "key")
-            .withColumn("place", F.row_number().over(rarest)).where("place <= length")
-            .select("key", "node", "size", (F.col("place") <= F.col("leading")).alias("leads")))
+    crowds = left.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    homes = look_up(left, crowds, "key").groupBy("node").agg(
+        F.max(F.struct("n", "key")).alias("most"), F.first("size").alias("size"), F.first("root").alias("root")) \
+        .select("node", "root", "size", F.col("most.key").alias("home"))
+    homes = materialize(homes, "near_copies")
+    sizes = homes.groupBy("home").agg(F.count(F.lit(1)).alias("n"))
+    seats = look_up(left.select("key", "node").join(homes.select("node", "home"), "node")
+                    .select("key", "home").distinct(), sizes, "home")
+    largest = seats.groupBy("key").agg(F.max(F.struct("n", "home")).alias("largest"))
+    rims = (look_up(seats, largest, "key").groupBy("home").agg(F.max("largest").alias("largest"), F.first("n").alias("n"))
+            .select("home", F.when(F.col("n") * RIM <= F.col("largest.n"), F.xxhash64("largest.home"))
+                    .otherwise(F.col("home")).alias("crowd")))
+    placed = look_up(homes, rims, "home")
+    parts = placed.groupBy("crowd").agg(
+        F.ceil(F.sum(F.col("size") + NODE_WEIGHT) / BLOCK_WEIGHT).alias("parts"))
+    return look_up(placed, parts, "crowd").select(
+        "node", "root", F.xxhash64("crowd", F.pmod(F.xxhash64("node"), "parts")).alias("block"))
+
+
+def _block_links(left: DataFrame, segments: DataFrame, threshold: int) -> DataFrame:
+    """``a, b``: groups that link, enough of them to connect all that do.
+
+    ``left`` has ``key, node, size, root``. Blocks are compared if nodes of both meet under a key.
+    """
+    def compare(rows: pa.Table) -> pa.Table:
+        return _compare_blocks(rows, threshold)
+
+    blocks = materialize(_blocks(left), "near_copies")
+    seats = left.select("key", "node").join(blocks.select("node", "block"), "node").select("key", "block").distinct()
+    pairs = (seats.join(seats.select("key", F.col("block").alias("other")), "key").where("block <= other")
+             .select("block", "other").distinct())
+    visits = pairs.select(F.explode(F.array_distinct(F.array("block", "other"))).alias("home"), "block", "other")
+    visits, _ = small_side(materialize(visits, "near_copies"))
+    members = segments.join(blocks.select("node", "root", F.col("block").alias("home")), "node")
+    return (members.join(visits, "home")
+            .select("block", "other", "home", "node", "root", "size", "fragment", "part")
+            .groupBy("block", "other").applyInArrow(compare, "a long, b long"))
+
+
+def _compare_blocks(rows: pa.Table, threshold: int) -> pa.Table:
+    """Links between the groups of two blocks, or within one: each linked group with one that it reaches."""
+    node, home, fragment = (rows[name].to_numpy() for name in ("node", "home", "fragment"))
+    _, first, place = np.unique(node, return_index=True, return_inverse=True)
+    root, size = rows["root"].to_numpy()[first], rows["size"].to_numpy()[first]
+    in_block = home[first] == rows["block"][0].as_py()
+    in_other = home[first] == rows["other"][0].as_py()
+    shared = np.zeros((in_block.sum(), in_other.sum()), np.float32)
+    parts = rows["part"].combine_chunks()
+    for part in np.unique(fragment):
+        chosen = np.flatnonzero(fragment == part)
+        lists = parts.take(pa.array(chosen))
+        owner = np.repeat(place[chosen], lists.value_lengths().to_numpy())
+        _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = times > 1
+        kept = common[column]
+        column, owner = (np.cumsum(common) - 1)[column[kept]], owner[kept]
+        for start in range(0, common.sum(), 4096):
+            some = (column >= start) & (column < start + 4096)
+            has = np.zeros((len(root), 4096), np.float32)
+            has[owner[some], column[some] - start] = 1
+            shared += has[in_block] @ has[in_other].T
+    left, right, shared = np.flatnonzero(in_block), np.flatnonzero(in_other), shared.astype(np.int64)
+    links = 100 * shared >= threshold * (size[left][:, None] + size[right] - shared)
+    rows_linked, columns_linked = np.nonzero(links & (root[left][:, None] != root[right]))
+    # Each node takes the smallest group that its links lead to, until nothing changes.
+    reached = root.copy()
+    i, j = left[rows_linked], right[columns_linked]
+    while True:
+        before = reached.copy()
+        np.minimum.at(reached, i, before[j])
+        np.minimum.at(reached, j, before[i])
+        if (reached == before).all():
+            break
+    moved = reached != root
+    return pa.table({"a": root[moved], "b": reached[moved]})
 
 
 def _still_apart(met: DataFrame) -> DataFrame:
     """``met`` for the keys under which groups could still link."""
-    apart = met.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                   F.count_if("leads").alias("leading")) \
-        .where("low != high and leading > 0").select("key")
-    return met.join(apart, "key")
+    apart = met.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return met.join(apart.select("key"), "key")
 
 
 def _leader_pairs(apart: DataFrame, attempt: int) -> DataFrame:
@@ -288,7 +344,7 @@ def _leader_pairs(apart: DataFrame, attempt: int) -> DataFrame:
     Every key has one leader, picked anew by hash in each attempt.
     """
     rank = F.struct(F.xxhash64("node", F.lit(attempt)).alias("rank"), "node", "root")
-    leaders = apart.where("leads").groupBy("key").agg(F.min(rank).alias("leader")) \
+    leaders = apart.groupBy("key").agg(F.min(rank).alias("leader")) \
         .select("key", F.col("leader.node").alias("leader"), F.col("leader.root").alias("leader_root"))
     counted = apart.join(leaders, "key").where("root != leader_root").groupBy("node", "root", "leader", "leader_root").count()
     return counted.groupBy("node", "root").agg(F.max(F.struct("count", "leader", "leader_root")).alias("best")) \
