@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from litmine.functions.xmlparse import parse_article
+from litmine.session import small_side
 
 PARSED_SCHEMA = T.StructType([
     T.StructField("doc_id", T.StringType()),
@@ -98,6 +99,17 @@ def latest_versions(files: DataFrame) -> DataFrame:
                  F.max_by("copies", "modification_time").alias("copies")))
 
 
+def newest_versions(files: DataFrame) -> DataFrame:
+    """Newest (doc_id, modification_time) of each path in a listing. Contents are not read."""
+    return latest_versions(files).select("doc_id", F.col("latest_time").alias("modification_time"))
+
+
+def files_of(files: DataFrame, versions: DataFrame) -> DataFrame:
+    """Listing rows of the given versions. Repeated rows stay; what is made of them is told apart later."""
+    keys, _ = small_side(versions.select(F.col("doc_id").alias("path"), "modification_time"))
+    return files.join(keys, ["path", "modification_time"], "left_semi")
+
+
 def keep_current(rows: DataFrame, latest: DataFrame | None, keys: list[str]) -> DataFrame:
     """Keep rows of each path's newest version, once each.
 

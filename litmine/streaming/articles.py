@@ -22,35 +22,40 @@ from pyspark.sql import functions as F
 from litmine.operators import articles as A
 from litmine.operators import matching as M
 from litmine.operators.text import split_sentences, tokenize
+from litmine.session import materialize
 from litmine.sources import schemas
 from litmine.streaming.logs import (read_log, read_lookup, run_to_end, stream_source,
                                     write_batch)
 
 
-def _newest_in_batch(parsed: DataFrame) -> DataFrame:
-    """Newest version of each path in one micro-batch, once."""
-    newest = parsed.groupBy("doc_id").agg(F.max("modification_time").alias("latest_time"))
-    return (parsed.join(newest, "doc_id")
-            .where(F.col("modification_time") == F.col("latest_time"))
-            .drop("latest_time").dropDuplicates(["doc_id"]))
-
-
-def _admit_newer(spark, rows: DataFrame, keys: DataFrame, base: str, batch_id: int) -> DataFrame:
-    """Drop versions not newer than what earlier batches stored for the path.
-
-    ``keys`` holds the batch's paths as ``doc_id`` (read from the raw batch,
-    so the lookup does not parse it twice).
-    """
-    seen = read_lookup(spark, base + "/versions", keys, "doc_id", batch_id)
+def _newer_versions(spark: SparkSession, batch: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """``(doc_id, modification_time)`` of each path whose newest version arrives with this batch."""
+    newest = A.newest_versions(batch)
+    seen = read_lookup(spark, base + "/versions", newest, "doc_id", batch_id)
     if seen is None:
-        return rows
+        return newest
     stored = seen.groupBy("doc_id").agg(F.max("modification_time").alias("stored_time"))
-    return (rows.join(stored, "doc_id", "left")
+    return (newest.join(stored, "doc_id", "left")
             .where(F.col("stored_time").isNull()
                    | (F.col("modification_time") > F.col("stored_time")))
             .drop("stored_time"))
 
 
+def _unseen_versions(spark: SparkSession, batch: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """``(doc_id, modification_time)`` of the batch's versions that no earlier batch stored."""
+    versions = batch.select(F.col("path").alias("doc_id"), "modification_time").distinct()
+    seen = read_lookup(spark, base + "/versions", versions, "doc_id", batch_id)
+    if seen is None:
+        return versions
+    return versions.join(seen, ["doc_id", "modification_time"], "left_anti")
+
+
+def _parse_once(batch: DataFrame, versions: DataFrame) -> DataFrame:
+    """Parsed files of the given versions. Other files are not parsed, and their content is never shuffled."""
+    files = A.files_of(batch, materialize(versions, "new_versions"))
+    return A.parse_articles(files).dropDuplicates(["doc_id", "modification_time"])
+
+
 def _version_rows(admitted: DataFrame) -> DataFrame:
     return admitted.select("doc_id", "modification_time",
                            F.col("error").isNull().alias("readable"))
@@ -78,10 +83,7 @@ def _versioned_handler(spark, base: str, outputs):
     ``outputs`` maps a log name to a function of the admitted parsed versions.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = A.parse_articles(batch)
-        keys = batch.select(F.col("path").alias("doc_id"))
-        admitted = _admit_newer(spark, _newest_in_batch(parsed), keys, base, batch_id)
-        admitted = admitted.persist()
+        admitted = _parse_once(batch, _newer_versions(spark, batch, base, batch_id)).persist()
         try:
             for name, build in outputs.items():
                 write_batch(build(admitted), f"{base}/{name}", batch_id)
@@ -143,23 +145,11 @@ def utc_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _new_versions(spark, batch: DataFrame, base: str, batch_id: int) -> DataFrame:
-    """Distinct (path, time) versions of the batch not stored by earlier batches."""
-    fresh = batch.dropDuplicates(["path", "modification_time"])
-    seen = read_lookup(spark, base + "/versions", fresh.select(F.col("path").alias("doc_id")),
-                       "doc_id", batch_id)
-    if seen is not None:
-        fresh = fresh.join(seen.select(F.col("doc_id").alias("path"), "modification_time"),
-                           ["path", "modification_time"], "left_anti")
-    return fresh
-
-
 def stream_daily_mentions(spark: SparkSession, source: str, vocab: DataFrame, base: str,
                           max_files: int | None = None, available_now: bool = True):
     """Per-batch partial counts of mentions by UTC day and kind, every version once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_versions(spark, batch, base, batch_id)
-        parsed = A.parse_articles(fresh).persist()
+        parsed = _parse_once(batch, _unseen_versions(spark, batch, base, batch_id)).persist()
         try:
             toks = tokenize(split_sentences(_paragraph_log(parsed)))
             matches = M.match_terms(toks, vocab)
@@ -186,8 +176,8 @@ def stream_journal_counts(spark: SparkSession, source: str, base: str,
                           max_files: int | None = None, available_now: bool = True):
     """Log every new version with its readability; counts are read per journal."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_versions(spark, batch, base, batch_id)
-        write_batch(_version_rows(A.parse_articles(fresh)), base + "/versions", batch_id, "doc_id")
+        parsed = _parse_once(batch, _unseen_versions(spark, batch, base, batch_id))
+        write_batch(_version_rows(parsed), base + "/versions", batch_id, "doc_id")
     return run_to_end(article_stream(spark, source, max_files), handle, base + "/_checkpoint",
                       available_now)
 

@@ -20,7 +20,7 @@ def _write(spark, folder, articles):
 
 def test_corpus_grows_by_new_files_only(spark, tmp_path, monkeypatch):
     parsed = []
-    files_of = incremental.files_of
+    files_of = A.files_of
 
     def noted(files, versions):
         parsed.append(sorted(r["doc_id"][8:-5] for r in versions.collect()))
@@ -31,7 +31,7 @@ def test_corpus_grows_by_new_files_only(spark, tmp_path, monkeypatch):
         spark.catalog.refreshByPath(str(tmp_path))
         return sorted(r["line"] for r in incremental.incremental_corpus(spark, str(tmp_path)).collect())
 
-    monkeypatch.setattr(incremental, "files_of", noted)
+    monkeypatch.setattr(A, "files_of", noted)
     _write(spark, tmp_path, [("a", 0, "One."), ("b", 5, "Two.")])
     assert lines() == ["One.", "Two."] and parsed == [["a"], ["b"]]
     _write(spark, tmp_path, [("a", 0, "One."), ("b", 5, "Two."), ("c", 6, "Three."), ("a", 7, "New.")])

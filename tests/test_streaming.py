@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from litmine.operators import vocabulary as V
-from litmine.plans import incremental, labelling, mining
+from litmine.plans import incremental, labelling, mining, streams
 from litmine.sources import tables
 from litmine.streaming import articles as S
 from litmine.streaming import wiki as SW
@@ -77,6 +77,40 @@ def test_stream_paragraphs_and_triples(spark, sf001, split):
         _rows(mining.mine_triples(spark, sf001), tcols)
 
 
+def test_streams_go_on_when_a_table_gets_new_files(spark, sf001, split, monkeypatch):
+    _, paths = split
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = os.path.join(folder, "article_files.parquet")
+    os.mkdir(table)
+    _arrive(table, paths[:2], 0)
+    cols = ["doc_id", "para_idx", "text"]
+    parsed, parse = [], S.A.parse_articles
+
+    def noted(files):
+        parsed.extend(r.path for r in files.select("path").collect())
+        return parse(files)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(S.A, "parse_articles", noted)
+        first = _rows(streams.stream_paragraphs(spark, folder), cols)
+        known = {r["path"]: r["modification_time"] for p in paths[:2] for r in sorted(
+            pq.read_table(p, columns=["path", "modification_time"]).to_pylist(), key=lambda r: r["modification_time"])}
+        assert set(parsed) == set(known)
+        parsed.clear()
+        _arrive(table, paths, 2)
+        streams.stream_paragraphs(spark, folder)
+    # Only paths with a newer version than before are parsed, and only that version.
+    new = {r["path"] for p in paths[2:] for r in pq.read_table(p, columns=["path", "modification_time"]).to_pylist()
+           if r["path"] not in known or r["modification_time"] > known[r["path"]]}
+    assert set(parsed) == new
+    want = _rows(mining.extract_paragraphs(spark, sf001), cols)
+    assert _rows(streams.stream_paragraphs(spark, folder), cols) == want != first
+    # A file that was changed makes the old state useless, so a new one begins.
+    state = streams.stream_state(spark, "stream_paragraphs", folder, "article_files")
+    os.utime(os.path.join(table, "part-004.parquet"), (0, 0))
+    assert streams.stream_state(spark, "stream_paragraphs", folder, "article_files") != state
+
+
 def test_stream_counts(spark, sf001, split):
     _, paths = split
     src = _staged(None, paths, 3)
