@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from litmine.functions.text import tokens_of
 from litmine.operators import matching as M
 from litmine.operators import relations as R
+from litmine.operators import similar
 from litmine.operators import tagger as TG
 from litmine.operators import vocabulary as V
 from litmine.operators import wiki as W
@@ -135,6 +136,14 @@ def link_terms_to_pages(spark: SparkSession, folder: str) -> DataFrame:
         "kind", "term", "page_id", "title", "n_redirects")
 
 
+def recommend_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Further reading: for each article, the five others that discuss the same terms most closely.
+
+    Articles whose terms all occur in every article get none.
+    """
+    return similar.most_similar(similar.term_weights(_corpus(spark, folder).matches(_vocab(spark, folder))))
+
+
 def triples_by_section(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs and articles behind each triple, apart for abstracts, captions, body text and the rest."""
     corpus = _corpus(spark, folder)
