@@ -52,3 +52,17 @@ def local_top_k(scores: np.ndarray, q_words, c_words, k: int, exclude_self: bool
             keep = np.nonzero(row >= kth)[0]
         for j in keep:
             yield q_words[qi], c_words[j], float(scores[qi, j])
+
+
+#: Cosines that are held at once: a block of queries with all candidates of a batch.
+CELLS_AT_ONCE = 1 << 21
+
+
+def top_k_in_blocks(q: np.ndarray, q_norm: np.ndarray, c: np.ndarray, q_words, c_words, k: int):
+    """Non-empty lists of ``local_top_k`` rows, one for each block of queries, so that memory stays bounded."""
+    step = max(1, CELLS_AT_ONCE // max(1, len(c_words)))
+    for start in range(0, len(q_words), step):
+        block = slice(start, start + step)
+        out = list(local_top_k(cosine_matrix(q[block], q_norm[block], c), q_words[block], c_words, k))
+        if out:
+            yield out

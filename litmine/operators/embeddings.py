@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from litmine.functions.vectors import as_matrix, cosine_matrix, local_top_k
+from litmine.functions.vectors import as_matrix, top_k_in_blocks
 
 # Upper bound on broadcast query vectors (rows x dimensions x 8 bytes).
 QUERY_BYTES_LIMIT = 256 * 1024 * 1024
@@ -61,8 +61,7 @@ def top_k_block(queries_local, candidates: DataFrame, k: int) -> DataFrame:
             c = as_matrix(batch.column("vector").to_pylist(), qm.shape[1] if len(qm) else 0)
             if len(words) == 0 or len(c_words) == 0:
                 continue
-            out = list(local_top_k(cosine_matrix(qm, qn, c), words, c_words, k))
-            if out:
+            for out in top_k_in_blocks(qm, qn, c, words, c_words, k):
                 t, n, s = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(t, pa.string()), pa.array(n, pa.string()),
