@@ -72,8 +72,11 @@ def read_log(spark: SparkSession, table: str, schema=None, before: int | None =
 
 def stream_source(spark: SparkSession, path: str, schema, max_files: int | None = None,
                   fmt: str = "parquet") -> DataFrame:
-    """A file stream with a fixed schema; ``max_files`` bounds each micro-batch."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """A file stream with a fixed schema; ``max_files`` bounds each micro-batch.
+
+    Spark skips new files that are a week older than the newest one. Late files count here, however old.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.load(path)
