@@ -1,9 +1,24 @@
 """Large Arrow batches are worked on in pieces."""
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from litmine.functions.batches import PIECE_BYTES, pieces
 from litmine.operators import articles as A
+from litmine.session import PYTHON_BATCH_BYTES, limit_python_batches
+
+
+def test_python_workers_get_small_batches(spark):
+    session = spark.newSession()
+    limit_python_batches(session)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    rows = session.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), F.lit(10_000)).alias("text"))
+    found = [r["size"] for r in rows.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 1.1 * PYTHON_BATCH_BYTES
 
 
 def test_a_large_batch_of_articles_is_parsed_in_pieces():
