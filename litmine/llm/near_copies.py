@@ -10,8 +10,8 @@ both steps:
 * overlap: shared shingles are counted in each fragment alone and summed per pair. The exact
   sum decides, so no false link passes.
 
-In between, look-alikes that meet under a key are laid into blocks of bounded size. Each pair of
-blocks whose nodes meet is compared in a task of its own, fragment by fragment.
+In between, look-alikes with too many shingles of their own to link are set aside. The others are
+laid into blocks of bounded size. Each pair of blocks whose nodes meet is compared in a task of its own.
 
 Groups of copies may be huge, so pairs within a group are not listed. Equal sets become one
 node. In large crowds, each node is first compared with one leader. Only nodes that are still
@@ -238,6 +238,7 @@ def _node_roots(texts: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame
                                "near_copies")
         if found <= LEADERS_PAY * tried.count():
             break
+    left = materialize(_still_apart(_without_loners(left, segments, threshold)), "near_copies")
     links = materialize(_block_links(left, segments, threshold), "near_copies")
     if not links.isEmpty():
         merged.append(components(links))
@@ -249,6 +250,21 @@ def _node_roots(texts: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame
     return components(functools.reduce(DataFrame.unionByName, merged).select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
+def _without_loners(left: DataFrame, segments: DataFrame, threshold: int) -> DataFrame:
+    """``left`` without nodes that can link with no other, as too few of their shingles occur elsewhere.
+
+    Linked nodes share at least ``threshold`` percent of either one's shingles. Documents that have only a
+    common passage in common meet in crowds, but each has too much text of its own.
+    """
+    parts = segments.join(left.select("node").distinct(), "node")
+    own = (parts.select("node", "size", F.explode("part").alias("shingle")).groupBy("shingle")
+           .agg(F.min("node").alias("node"), F.max("node").alias("last"), F.first("size").alias("size"))
+           .where("node = last"))
+    loners = own.groupBy("node").agg(F.count(F.lit(1)).alias("own"), F.first("size").alias("size")) \
+        .where(100 * (F.col("size") - F.col("own")) < threshold * F.col("size"))
+    return left.join(loners.select("node"), "node", "left_anti")
+
+
 def _blocks(left: DataFrame) -> DataFrame:
     """``node, root, block``: nodes that meet often share a block, and no block is larger than a task can hold.
 
@@ -288,34 +304,31 @@ def _block_links(left: DataFrame, segments: DataFrame, threshold: int) -> DataFr
              .select("block", "other").distinct())
     visits = pairs.select(F.explode(F.array_distinct(F.array("block", "other"))).alias("home"), "block", "other")
     visits, _ = small_side(materialize(visits, "near_copies"))
-    members = segments.join(blocks.select("node", "root", F.col("block").alias("home")), "node")
-    return (members.join(visits, "home")
-            .select("block", "other", "home", "node", "root", "size", "fragment", "part")
+    sets = (segments.join(blocks.select("node", "root", F.col("block").alias("home")), "node")
+            .groupBy("home", "node", "root", "size").agg(F.flatten(F.collect_list("part")).alias("shingles")))
+    return (sets.join(visits, "home")
+            .select("block", "other", "home", "root", "size", "shingles")
             .groupBy("block", "other").applyInArrow(compare, "a long, b long"))
 
 
 def _compare_blocks(rows: pa.Table, threshold: int) -> pa.Table:
     """Links between the groups of two blocks, or within one: each linked group with one that it reaches."""
-    node, home, fragment = (rows[name].to_numpy() for name in ("node", "home", "fragment"))
-    _, first, place = np.unique(node, return_index=True, return_inverse=True)
-    root, size = rows["root"].to_numpy()[first], rows["size"].to_numpy()[first]
-    in_block = home[first] == rows["block"][0].as_py()
-    in_other = home[first] == rows["other"][0].as_py()
+    home, root, size = (rows[name].to_numpy() for name in ("home", "root", "size"))
+    in_block, in_other = home == rows["block"][0].as_py(), home == rows["other"][0].as_py()
     shared = np.zeros((in_block.sum(), in_other.sum()), np.float32)
-    parts = rows["part"].combine_chunks()
-    for part in np.unique(fragment):
-        chosen = np.flatnonzero(fragment == part)
-        lists = parts.take(pa.array(chosen))
-        owner = np.repeat(place[chosen], lists.value_lengths().to_numpy())
-        _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        common = times > 1
-        kept = common[column]
-        column, owner = (np.cumsum(common) - 1)[column[kept]], owner[kept]
-        for start in range(0, common.sum(), 4096):
-            some = (column >= start) & (column < start + 4096)
-            has = np.zeros((len(root), 4096), np.float32)
-            has[owner[some], column[some] - start] = 1
-            shared += has[in_block] @ has[in_other].T
+    sets = rows["shingles"].combine_chunks()
+    owner = np.repeat(np.arange(len(root)), sets.value_lengths().to_numpy())
+    _, column, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = times > 1
+    kept = common[column]
+    column, owner = (np.cumsum(common) - 1)[column[kept]], owner[kept]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    for start in range(0, common.sum(), 4096):
+        some = slice(*np.searchsorted(column, [start, start + 4096]))
+        has = np.zeros((len(root), 4096), np.float32)
+        has[owner[some], column[some] - start] = 1
+        shared += has[in_block] @ has[in_other].T
     left, right, shared = np.flatnonzero(in_block), np.flatnonzero(in_other), shared.astype(np.int64)
     links = 100 * shared >= threshold * (size[left][:, None] + size[right] - shared)
     rows_linked, columns_linked = np.nonzero(links & (root[left][:, None] != root[right]))

@@ -92,6 +92,22 @@ def test_near_copies_match_all_pairs(docs):
     assert kept == set(range(12)) - {1, 2, 7} | {None}
 
 
+def test_documents_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    # Made-up texts: 300 share a passage but have too much text of their own; the last two are near copies.
+    passage = " ".join(f"common{i}" for i in range(60))
+    texts = [passage + "".join(f" own{d}x{i}" for i in range(30)) for d in range(300)]
+    texts += [passage + " a b c d e", passage + " a b c d f"]
+    compared = []
+    blocks = near_copies._blocks
+    monkeypatch.setattr(near_copies, "_blocks", lambda left: compared.append(
+        left.select("node").distinct().count()) or blocks(left))
+    monkeypatch.setattr(near_copies, "CROWD", 1000)  # no leaders: all that meet would go into blocks
+    found = near_copies.group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    groups = {r["doc_id"]: r["component_id"] for r in found.collect()}
+    assert groups == {d: min(d, 300) for d in range(302)}
+    assert compared == [2]
+
+
 def test_near_copies_of_random_variants(spark):
     rng, rows = random.Random(5), []
     for group in range(12):
