@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litmine.operators.vocabulary import KINDS
-from litmine.session import small_side
+from litmine.session import materialize, small_side
 
 PAIR = ["kind_a", "term_a", "kind_b", "term_b"]
 SENTENCE = ["doc_id", "para_idx", "sent_idx"]
@@ -52,8 +52,9 @@ def relations(matches: DataFrame, sentences: DataFrame, dates: DataFrame) -> Dat
     first = F.struct(F.col("date").isNull().alias("undated"), "date", "doc_id", "place.para_idx", "place.sent_idx")
     articles = by_article.join(dates.select("doc_id", "date"), "doc_id", "left").groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("n_articles"), F.min("date").alias("first_date"), F.min(first).alias("first"))
-    edges = articles.join(texts, PAIR).select(*PAIR, "n_articles", "n_sentences", "first_date",
-                                              *[f"first.{c}" for c in SENTENCE])
+    # Stored, because the edges are read twice: for the sentences they need, and for the result.
+    edges = materialize(articles.join(texts, PAIR).select(
+        *PAIR, "n_articles", "n_sentences", "first_date", *[f"first.{c}" for c in SENTENCE]), "edges")
     wanted, _ = small_side(edges.select(*SENTENCE).distinct())
     evidence = sentences.select(*SENTENCE, "sentence").join(wanted, SENTENCE)
     return edges.join(evidence, SENTENCE).select(

@@ -22,9 +22,9 @@ from litmine.sources import tables
 
 def _sentence_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Matches with the digest of their sentence."""
-    sentences = _corpus(spark, folder).sentences()
-    tokens = sentences.select("doc_id", "para_idx", "sent_idx", R.text_key(F.col("sentence")).alias("text_key"),
-                              F.posexplode(tokens_of(F.col("sentence"))).alias("tok_idx", "token"))
+    # The digest is made before tokens get rows of their own, so once for each sentence.
+    sentences = _corpus(spark, folder).sentences().withColumn("text_key", R.text_key(F.col("sentence")))
+    tokens = sentences.select(*R.SENTENCE, "text_key", F.posexplode(tokens_of(F.col("sentence"))).alias("tok_idx", "token"))
     return M.match_terms(tokens, _vocab(spark, folder))
 
 
@@ -33,11 +33,24 @@ def _dates(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", calendar_date(F.col("pub_year"), F.col("pub_month"), F.col("pub_day")).alias("date"))
 
 
+def _knowledge_stage(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a part of the knowledge base is stored."""
+    key = stage_key("knowledge", input_signature(spark, tables.table_path(folder, "article_files")),
+                    input_signature(spark, tables.table_path(folder, "descriptors")))
+    return work_dir(spark, "knowledge", key, name)
+
+
+def _mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored matches with the digest of their sentence: nodes and edges share one pass over the texts."""
+    return stored(spark, _knowledge_stage(spark, folder, "mentions"), lambda: _sentence_matches(spark, folder).select(
+        *R.SENTENCE, "text_key", "kind", "term"))
+
+
 def knowledge_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each term that some article mentions, with its kind and the descriptors that name it."""
     named = V.classify_descriptors(tables.descriptors(spark, folder)).groupBy("kind", "term").agg(
         F.sort_array(F.collect_set("descriptor_ui")).alias("descriptor_uis"))
-    used = _corpus(spark, folder).matches(_vocab(spark, folder)).select("kind", "term").distinct()
+    used = _mentions(spark, folder).select("kind", "term").distinct()
     return used.join(named, ["kind", "term"])
 
 
@@ -50,11 +63,9 @@ def build_knowledge_base(spark: SparkSession, folder: str) -> DataFrame:
     kinds counts under each.
     """
     quarantine_articles(spark, folder)
-    key = stage_key("knowledge", input_signature(spark, tables.table_path(folder, "article_files")),
-                    input_signature(spark, tables.table_path(folder, "descriptors")))
-    stored(spark, work_dir(spark, "knowledge", key, "nodes"), lambda: knowledge_nodes(spark, folder))
-    return stored(spark, work_dir(spark, "knowledge", key, "edges"), lambda: R.relations(
-        _sentence_matches(spark, folder), _corpus(spark, folder).sentences(), _dates(spark, folder)))
+    stored(spark, _knowledge_stage(spark, folder, "nodes"), lambda: knowledge_nodes(spark, folder))
+    return stored(spark, _knowledge_stage(spark, folder, "edges"), lambda: R.relations(
+        _mentions(spark, folder), _corpus(spark, folder).sentences(), _dates(spark, folder)))
 
 
 def rank_hidden_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,24 @@ def test_knowledge_base(spark, ref):
     assert nodes.keys() == {(kind, term) for _, _, _, _, kind, term, _ in matches} and all(nodes.values())
 
 
+def test_relations_read_their_matches_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"d{i}", 0, 0, bytearray(b"k"), kind, kind[0]) for i in range(10) for kind in ("chemical", "disease")]
+    schema = "doc_id string, para_idx int, sent_idx int, text_key binary, kind string, term string"
+    sentences = spark.createDataFrame([(f"d{i}", 0, 0, "c d") for i in range(10)],
+                                      "doc_id string, para_idx int, sent_idx int, sentence string")
+    dates = spark.createDataFrame([], "doc_id string, date date")
+    found = R.relations(spark.createDataFrame(rows, schema).mapInArrow(count, schema), sentences, dates).collect()
+    assert [(r.term_a, r.term_b, r.n_articles, r.n_sentences, r.evidence_doc_id) for r in found] == [("c", "d", 10, 1, "d0")]
+    assert read.value == len(rows)
+
+
 def test_evidence_counts(spark, ref):
     folder, _, matches, sentences = ref
     best = {}
