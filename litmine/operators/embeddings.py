@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from litmine.functions.vectors import as_matrix, top_k_in_blocks
+from litmine.session import materialize
 
-# Upper bound on broadcast query vectors (rows x dimensions x 8 bytes).
-QUERY_BYTES_LIMIT = 256 * 1024 * 1024
+# Upper bound on broadcast query vectors (rows x dimensions x 8 bytes). Each Python worker holds its own copy.
+QUERY_BYTES_LIMIT = 32 * 1024 * 1024
 
 NEIGHBOURS = T.StructType([
     T.StructField("term", T.StringType()),
@@ -87,8 +88,8 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int = 3,
     if n_blocks == 1:
         parts.append(top_k_block(queries.select("word", "vector").collect(), candidates, k))
     else:
-        keyed = queries.select("word", "vector",
-                               F.pmod(F.xxhash64("word"), F.lit(n_blocks)).alias("_b"))
+        keyed = materialize(queries.select("word", "vector", F.pmod(F.xxhash64("word"), F.lit(n_blocks)).alias("_b")),
+                            "queries")
         for b in range(n_blocks):
             block = keyed.where(F.col("_b") == b).select("word", "vector").collect()
             parts.append(top_k_block(block, candidates, k))
